@@ -1,9 +1,11 @@
 """Column expressions over ``array<double>`` vectors.
 
-All functions return Spark ``Column`` objects built from higher-order SQL
-functions, so they run inside the JVM next to the scan. Centroid sets are
-small, size-checked constants (``MAX_CONSTANT_NUMBERS``) embedded as literal
-arrays, which spares a join per row.
+All functions return Spark ``Column`` objects. Given the vector length
+(``dim``) they expand to flat arithmetic over the elements, which Spark
+compiles into whole-stage generated code; without it they fall back to
+higher-order array functions, which are interpreted and much slower.
+Centroid sets are small, size-checked constants (``MAX_CONSTANT_NUMBERS``)
+inlined into the expressions, which spares a join per row.
 """
 
 from __future__ import annotations
@@ -33,51 +35,97 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def dot(a: Column, b: Column) -> Column:
-    return _sum(F.zip_with(a, b, lambda x, y: x * y))
+def _flat_sum(terms: list) -> Column:
+    out = terms[0]
+    for t in terms[1:]:
+        out = out + t
+    return out
 
 
-def norm(a: Column) -> Column:
-    return F.sqrt(F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x))
+def _el(a, i: int):
+    """Element ``i`` of a vector column, or of a constant vector."""
+    if isinstance(a, Column):
+        return a[i]
+    return F.lit(float(a[i]))
 
 
-def sq_euclidean(a: Column, b: Column) -> Column:
-    return _sum(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)))
+def dot(a, b, dim: int | None = None) -> Column:
+    """a . b; with ``dim`` (or a constant side) a flat sum that stays in generated code."""
+    if dim is None and not isinstance(b, Column):
+        dim = len(b)
+    if dim is None:
+        return _sum(F.zip_with(a, b, lambda x, y: x * y))
+    return _flat_sum([_el(a, i) * _el(b, i) for i in range(dim)])
 
 
-def euclidean(a: Column, b: Column) -> Column:
-    return F.sqrt(sq_euclidean(a, b))
+def norm(a: Column, dim: int | None = None) -> Column:
+    if dim is None:
+        return F.sqrt(F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x))
+    return F.sqrt(_flat_sum([a[i] * a[i] for i in range(dim)]))
 
 
-def cosine_distance(a: Column, b: Column) -> Column:
+def sq_euclidean(a, b, dim: int | None = None) -> Column:
+    if dim is None and not isinstance(b, Column):
+        dim = len(b)
+    if dim is None:
+        return _sum(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)))
+    terms = []
+    for i in range(dim):
+        d = _el(a, i) - _el(b, i)
+        terms.append(d * d)
+    return _flat_sum(terms)
+
+
+def euclidean(a, b, dim: int | None = None) -> Column:
+    return F.sqrt(sq_euclidean(a, b, dim))
+
+
+def cosine_distance(a: Column, b: Column, dim: int | None = None) -> Column:
     """1 - a.b / (|a||b|); NaN when either vector is zero."""
-    den = norm(a) * norm(b)
-    return F.when(den == 0, F.lit(float("nan"))).otherwise(F.lit(1.0) - dot(a, b) / den)
+    den = norm(a, dim) * norm(b, dim)
+    return F.when(den == 0, F.lit(float("nan"))).otherwise(F.lit(1.0) - dot(a, b, dim) / den)
 
 
-def distance(a: Column, b: Column, metric: str) -> Column:
+def distance(a: Column, b: Column, metric: str, dim: int | None = None) -> Column:
     """Distance by metric name: cosine, euclidean or sqeuclidean."""
     if metric == "cosine":
-        return cosine_distance(a, b)
+        return cosine_distance(a, b, dim)
     if metric == "euclidean":
-        return euclidean(a, b)
+        return euclidean(a, b, dim)
     if metric == "sqeuclidean":
-        return sq_euclidean(a, b)
+        return sq_euclidean(a, b, dim)
     raise ValueError(f"unknown distance metric {metric!r}")
 
 
-def is_all_zero(a: Column) -> Column:
-    return F.forall(a, lambda x: x == 0)
+def is_all_zero(a: Column, dim: int | None = None) -> Column:
+    if dim is None:
+        return F.forall(a, lambda x: x == 0)
+    out = a[0] == 0
+    for i in range(1, dim):
+        out = out & (a[i] == 0)
+    return out
 
 
-def scale(a: Column, factor: Column) -> Column:
-    return F.transform(a, lambda x: x * factor)
+def scale(a: Column, factor: Column, dim: int | None = None) -> Column:
+    if dim is None:
+        return F.transform(a, lambda x: x * factor)
+    return F.array(*[a[i] * factor for i in range(dim)])
 
 
-def l2_normalize(a: Column, floor: float = 1e-12) -> Column:
+def unit(a: Column, dim: int | None = None) -> Column:
+    """``a / |a|``; null for a zero vector."""
+    n = norm(a, dim)
+    if dim is None:
+        return F.when(n > 0, F.transform(a, lambda x: x / n))
+    return F.when(n > 0, F.array(*[a[i] / n for i in range(dim)]))
+
+
+def l2_normalize(a: Column, floor: float = 1e-12, dim: int | None = None) -> Column:
     """Each element divided by max(|a|, floor); zero vectors stay zero."""
-    n = F.greatest(norm(a), F.lit(floor))
-    return F.transform(a, lambda x: x / n)
+    n = F.greatest(norm(a, dim), F.lit(floor))
+    if dim is None:
+        return F.transform(a, lambda x: x / n)
+    return F.array(*[a[i] / n for i in range(dim)])
 
 
 def add(a: Column, b: Column) -> Column:
@@ -88,39 +136,55 @@ def sub(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: x - y)
 
 
-def lerp(a: Column, b: Column, t: Column) -> Column:
+def lerp(a: Column, b: Column, t: Column, dim: int | None = None) -> Column:
     """a + t * (b - a), element-wise."""
-    return F.zip_with(a, b, lambda x, y: x + t * (y - x))
+    if dim is None:
+        return F.zip_with(a, b, lambda x, y: x + t * (y - x))
+    return F.array(*[a[i] + t * (b[i] - a[i]) for i in range(dim)])
 
 
-def literal_vectors(vectors: Sequence[Sequence[float]]) -> Column:
-    """A constant ``array<array<double>>`` of a small, size-checked vector set."""
+def check_constant_size(vectors: Sequence[Sequence[float]]) -> None:
     total = sum(len(v) for v in vectors)
     if total > MAX_CONSTANT_NUMBERS:
         raise ValueError(f"vector set of {total} numbers is too large to embed as a constant")
+
+
+def literal_vectors(vectors: Sequence[Sequence[float]]) -> Column:
+    """A constant ``array<array<double>>`` of a small, size-checked vector set."""
+    check_constant_size(vectors)
     return F.array(*[F.array(*[F.lit(float(x)) for x in v]) for v in vectors])
 
 
 def distances_to_set(x: Column, vectors: Sequence[Sequence[float]], metric: str) -> Column:
     """Array of distances from ``x`` to each vector of a constant set.
 
-    ``metric`` is ``cosine`` (1 - cos) or ``sqeuclidean``; for cosine the set
-    is normalised once on the driver, so each row computes one norm and k
-    dot products.
+    ``metric`` is ``cosine`` (1 - cos), ``sqeuclidean`` or ``euclidean``.
+    Each distance is a flat arithmetic expression over the elements with the
+    constants inlined, so the whole row stays in generated code. For cosine
+    the set is normalised once on the driver: one norm and k dot products
+    per row.
     """
     import math
 
+    check_constant_size(vectors)
+    if not vectors:
+        return F.array().cast("array<double>")
+    dim = len(vectors[0])
     if metric == "cosine":
-        unit = []
+        xn = norm(x, dim)
+        out = []
         for v in vectors:
             n = math.sqrt(sum(float(e) * float(e) for e in v))
-            unit.append([float(e) / n if n > 0 else float("nan") for e in v])
-        xn = norm(x)
-        return F.transform(literal_vectors(unit), lambda c: F.lit(1.0) - dot(x, c) / xn)
+            if n == 0:
+                out.append(F.lit(float("nan")))
+                continue
+            u = [float(e) / n for e in v]
+            out.append(F.when(xn > 0, F.lit(1.0) - dot(x, u) / xn).otherwise(F.lit(float("nan"))))
+        return F.array(*out)
     if metric == "sqeuclidean":
-        return F.transform(literal_vectors(vectors), lambda c: sq_euclidean(x, c))
+        return F.array(*[sq_euclidean(x, v) for v in vectors])
     if metric == "euclidean":
-        return F.transform(literal_vectors(vectors), lambda c: euclidean(x, c))
+        return F.array(*[euclidean(x, v) for v in vectors])
     raise ValueError(f"unknown distance metric {metric!r}")
 
 
@@ -129,6 +193,13 @@ def argmin(arr: Column) -> Column:
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
+def ranked_positions(arr: Column) -> Column:
+    """0-based positions of ``arr`` ordered by value, lower position first on ties."""
+    idx = F.sequence(F.lit(0), F.size(arr) - 1)
+    pairs = F.transform(idx, lambda i: F.named_struct(F.lit("v"), F.element_at(arr, i + 1), F.lit("p"), i))
+    return F.transform(F.array_sort(pairs), lambda s: s["p"])
+
+
 def vector_mean(col: str, dim: int) -> Column:
     """Aggregate: element-wise plain mean of a fixed-length vector column."""
     return F.array(*[F.avg(F.col(col)[i]) for i in range(dim)])
@@ -139,32 +210,51 @@ def vector_sum(col: str, dim: int) -> Column:
     return F.array(*[F.sum(F.col(col)[i]) for i in range(dim)])
 
 
+def _finite_all(values: Column) -> Column:
+    return F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+
+
+def _strict_parse(text: Column, dim: int | None) -> Column:
+    inner = F.regexp_extract(text, r"^\s*\[\s*(.*?)\s*\]\s*$", 1)
+    values = F.transform(F.split(inner, r"\s*,\s*"), lambda s: s.try_cast("double"))
+    ok = text.rlike(NUMBER_LIST_PATTERN)
+    if dim is not None:
+        ok = ok & (F.size(values) == dim)
+    return F.when(ok & _finite_all(values), values)
+
+
 def parse_vector_text(text: Column, dim: int | None = PHRASE_DIM) -> Column:
     """Parse vector text ``[f, f, ...]`` into ``array<double>``.
 
     Null unless the text is a bracketed list of decimal numbers (white space
     allowed around the text and its elements) with exactly ``dim`` finite
     elements. Each element is parsed to the nearest double.
+
+    The common case is read by the JSON reader (a list of plain numbers is
+    valid JSON); only texts it rejects, or whose elements are not all
+    finite, go through the stricter pattern check, which also accepts forms
+    such as ``.5`` or ``+1`` that JSON does not.
     """
-    inner = F.regexp_extract(text, r"^\s*\[\s*(.*?)\s*\]\s*$", 1)
-    values = F.transform(F.split(inner, r"\s*,\s*"), lambda s: s.try_cast("double"))
-    ok = text.rlike(NUMBER_LIST_PATTERN)
+    fast = F.from_json(text, "array<double>")
+    fast_ok = fast.isNotNull() & _finite_all(fast)
     if dim is not None:
-        ok = ok & (F.size(values) == dim)
-    ok = ok & F.forall(values, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return F.when(ok, values)
+        fast_ok = fast_ok & (F.size(fast) == dim)
+    return F.when(fast_ok, fast).otherwise(_strict_parse(text, dim))
 
 
 def vector_text_reason(text: Column, dim: int = PHRASE_DIM) -> Column:
-    """Why a vector text is unusable: ``null``, ``length``, ``parse``; null when valid."""
+    """Why a vector text is unusable: ``null``, ``length``, ``parse``; null when valid.
+
+    ``length``: a well-formed bracketed list of finite numbers (possibly
+    empty) with a count other than ``dim``; ``parse``: anything else.
+    """
     inner = F.regexp_extract(text, r"^\s*\[\s*(.*?)\s*\]\s*$", 1)
     values = F.transform(F.split(inner, r"\s*,\s*"), lambda s: s.try_cast("double"))
-    well_formed = text.rlike(NUMBER_LIST_PATTERN)
-    finite = F.forall(values, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    well_formed = text.rlike(NUMBER_LIST_PATTERN) & _finite_all(values)
     return (
         F.when(text.isNull(), F.lit("null"))
+        .when(parse_vector_text(text, dim).isNotNull(), F.lit(None).cast("string"))
         .when(text.rlike(EMPTY_LIST_PATTERN), F.lit("length"))
-        .when(~well_formed, F.lit("parse"))
-        .when(~finite, F.lit("parse"))
-        .when(F.size(values) != dim, F.lit("length"))
+        .when(well_formed, F.lit("length"))
+        .otherwise(F.lit("parse"))
     )

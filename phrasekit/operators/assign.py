@@ -40,16 +40,13 @@ def centroid_distance_table(df: DataFrame, model: ClusterModel, id_col: str = "v
     ranking sorts each row's own k-element array, so it needs no window.
     """
     d = with_distances(df.select(id_col, vec_col), model, vec_col, "dists")
-    ranked = d.select(
-        id_col,
-        F.posexplode("dists").alias("cluster", "distance"),
-        F.array_sort(F.arrays_zip(F.col("dists").alias("d"), F.sequence(F.lit(0), F.size("dists") - 1).alias("c"))).alias(
-            "order"
-        ),
-    )
-    return ranked.select(
-        id_col,
-        F.col("cluster").cast("int").alias("cluster"),
-        "distance",
-        (F.array_position(F.transform("order", lambda s: s["c"]), F.col("cluster"))).cast("int").alias("rank"),
-    )
+    ranked = d.select(id_col, "dists", F.posexplode("dists").alias("cluster", "distance"))
+    dist, cl = F.col("distance"), F.col("cluster")
+    ahead = [
+        F.when((F.col("dists")[j] < dist) | ((F.col("dists")[j] == dist) & (F.lit(j) < cl)), 1).otherwise(0)
+        for j in range(model.k)
+    ]
+    rank = F.lit(1)
+    for t in ahead:
+        rank = rank + t
+    return ranked.select(id_col, cl.cast("int").alias("cluster"), "distance", rank.cast("int").alias("rank"))

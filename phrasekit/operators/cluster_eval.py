@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.vectors import cosine_distance, dot, euclidean, norm, sq_euclidean, sub, vector_mean, vector_sum
+from ..functions.vectors import cosine_distance, dot, euclidean, sq_euclidean, unit, vector_mean, vector_sum
 from .pairwise import group_distance_sums
 
 NAN = float("nan")
@@ -63,13 +63,13 @@ def cohesion(assigned: DataFrame, metric: str, dim: int, cluster_col: str = "clu
              id_col: str = "vec_id") -> DataFrame:
     """One row ``cohesion``; ``metric`` is cosine (1 - cos) or euclidean."""
     if metric == "cosine":
-        unit = assigned.select(cluster_col, F.transform(vec_col, lambda x: x / norm(F.col(vec_col))).alias("u"))
-        per = unit.groupBy(cluster_col).agg(
+        unit_rows = assigned.select(cluster_col, unit(F.col(vec_col), dim).alias("u"))
+        per = unit_rows.groupBy(cluster_col).agg(
             F.count(F.lit(1)).alias("n"),
             vector_sum("u", dim).alias("s"),
-            F.sum(dot(F.col("u"), F.col("u"))).alias("uu"),
+            F.sum(dot(F.col("u"), F.col("u"), dim)).alias("uu"),
         )
-        pair_mean = F.lit(1.0) - (dot(F.col("s"), F.col("s")) - F.col("uu")) / (F.col("n") * (F.col("n") - 1))
+        pair_mean = F.lit(1.0) - (dot(F.col("s"), F.col("s"), dim) - F.col("uu")) / (F.col("n") * (F.col("n") - 1))
         per = per.select(F.when(F.col("n") > 1, pair_mean).otherwise(F.lit(0.0)).alias("c"))
     elif metric == "euclidean":
         sums = group_distance_sums(assigned, id_col, cluster_col, vec_col, "euclidean", same_group_only=True)
@@ -108,9 +108,9 @@ def sse_within(assigned: DataFrame, metric: str, dim: int, cluster_col: str = "c
     means = cluster_means(assigned, dim, cluster_col, vec_col)
     joined = _with_own_mean(assigned, means, cluster_col)
     if metric == "cosine":
-        term = F.pow(cosine_distance(F.col(vec_col), F.col("mean")), 2)
+        term = F.pow(cosine_distance(F.col(vec_col), F.col("mean"), dim), 2)
     elif metric == "euclidean":
-        term = sq_euclidean(F.col(vec_col), F.col("mean"))
+        term = sq_euclidean(F.col(vec_col), F.col("mean"), dim)
     else:
         raise ValueError(f"unknown metric {metric!r}")
     return joined.agg(F.sum(term).alias("sse"), F.countDistinct(cluster_col).alias("k")).select(
@@ -134,7 +134,7 @@ def davies_bouldin(assigned: DataFrame, dim: int, cluster_col: str = "cluster",
     spread = (
         _with_own_mean(assigned, means, cluster_col)
         .groupBy(cluster_col)
-        .agg(F.avg(euclidean(F.col(vec_col), F.col("mean"))).alias("s"), F.first("mean").alias("mean"))
+        .agg(F.avg(euclidean(F.col(vec_col), F.col("mean"), dim)).alias("s"), F.first("mean").alias("mean"))
     )
     folded = _fold_clusters(spread, [cluster_col, "s", "mean"])
     cl = F.col("cl")
@@ -158,13 +158,14 @@ def calinski_harabasz(assigned: DataFrame, dim: int, cluster_col: str = "cluster
     """One row ``calinski_harabasz`` = (B/(k-1)) / (W/(n-k)); 1.0 when W = 0."""
     means = cluster_means(assigned, dim, cluster_col, vec_col)
     overall = assigned.agg(vector_mean(vec_col, dim).alias("mu"))
-    between = means.agg(
-        F.sum(F.col("n") * sq_euclidean(F.col("mean"), overall.scalar())).alias("B"),
+    # ``overall`` is a single row; joining it to the k cluster rows adds one column.
+    between = means.crossJoin(F.broadcast(overall)).agg(
+        F.sum(F.col("n") * sq_euclidean(F.col("mean"), F.col("mu"), dim)).alias("B"),
         F.count(F.lit(1)).alias("k"),
         F.sum("n").alias("n"),
     )
     within = _with_own_mean(assigned, means, cluster_col).agg(
-        F.sum(sq_euclidean(F.col(vec_col), F.col("mean"))).alias("W")
+        F.sum(sq_euclidean(F.col(vec_col), F.col("mean"), dim)).alias("W")
     )
     both = between.select("*", within.scalar().alias("W"))
     k, n, b, w = F.col("k"), F.col("n"), F.col("B"), F.col("W")

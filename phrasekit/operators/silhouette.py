@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.vectors import MAX_CONSTANT_NUMBERS, dot, literal_vectors, norm, vector_sum
+from ..functions.vectors import MAX_CONSTANT_NUMBERS, dot, unit, vector_sum
 from .pairwise import DEFAULT_BLOCK_ROWS, group_distance_sums
 
 
@@ -31,12 +31,12 @@ def _silhouette_from_ab(a, b, own_n):
 
 def cosine_silhouette_values(df: DataFrame, id_col: str, group_col: str, vec_col: str, dim: int) -> DataFrame:
     """Per-row cosine silhouette: ``(id, group, a, b, s)`` by the closed form."""
-    unit = df.select(
+    unit_rows = df.select(
         F.col(id_col).alias("id"),
         F.col(group_col).alias("group"),
-        F.transform(F.col(vec_col), lambda x: x / norm(F.col(vec_col))).alias("u"),
+        unit(F.col(vec_col), dim).alias("u"),
     )
-    sums = unit.groupBy("group").agg(F.count(F.lit(1)).alias("n"), vector_sum("u", dim).alias("s")).collect()
+    sums = unit_rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), vector_sum("u", dim).alias("s")).collect()
     if len(sums) * dim > MAX_CONSTANT_NUMBERS:
         raise ValueError("too many groups for the closed-form cosine silhouette")
     groups = [r["group"] for r in sums]
@@ -44,24 +44,18 @@ def cosine_silhouette_values(df: DataFrame, id_col: str, group_col: str, vec_col
     vecs = [list(map(float, r["s"])) for r in sums]
     group_arr = F.array(*[F.lit(g) for g in groups])
     count_arr = F.array(*[F.lit(c) for c in counts])
-    dots = F.transform(literal_vectors(vecs), lambda s: dot(F.col("u"), s))
+    dots = F.array(*[dot(F.col("u"), v) for v in vecs])
     own = (F.array_position(group_arr, F.col("group")) - 1).cast("int")
-    with_dots = unit.select(
-        "id", "group", dots.alias("dots"), own.alias("own"), dot(F.col("u"), F.col("u")).alias("uu")
+    with_dots = unit_rows.select(
+        "id", "group", dots.alias("dots"), own.alias("own"), dot(F.col("u"), F.col("u"), dim).alias("uu")
     )
     own_n = F.element_at(count_arr, F.col("own") + 1)
     a = F.lit(1.0) - (F.element_at(F.col("dots"), F.col("own") + 1) - F.col("uu")) / (own_n - 1)
-    idx = F.sequence(F.lit(0), F.lit(len(groups) - 1))
-    others = F.filter(
-        F.transform(
-            idx,
-            lambda j: F.when(j == F.col("own"), F.lit(None).cast("double")).otherwise(
-                F.lit(1.0) - F.element_at(F.col("dots"), j + 1) / F.element_at(count_arr, j + 1)
-            ),
-        ),
-        lambda x: x.isNotNull(),
-    )
-    b = F.array_min(others)
+    # Smallest mean distance to another group; ``least`` skips the own group's null.
+    b = F.least(*[
+        F.when(F.col("own") == j, F.lit(None).cast("double")).otherwise(F.lit(1.0) - F.col("dots")[j] / F.lit(c))
+        for j, c in enumerate(counts)
+    ]) if len(groups) > 1 else F.lit(None).cast("double")
     out = with_dots.select(
         "id",
         "group",

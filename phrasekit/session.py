@@ -36,6 +36,7 @@ def local_session(cores: int = 8, app: str = "phrasekit", shuffle_partitions: in
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
@@ -65,3 +66,22 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused path under the work folder for one run of one job."""
     base = work_dir(spark)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Python UDFs and ``applyInPandas`` functions are pickled by reference to
+    their module, so workers must import ``phrasekit``. The package is zipped
+    once per session on the driver and added with ``addPyFile``, which copies
+    it to every executor.
+    """
+    if spark.conf.get("phrasekit.shipped", "false") == "true":
+        return
+    import shutil
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="phrasekit-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "phrasekit"), "zip", os.path.dirname(pkg), "phrasekit")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("phrasekit.shipped", "true")

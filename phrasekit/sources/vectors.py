@@ -29,7 +29,7 @@ def valid_phrase_vectors(df: DataFrame, dim: int = PHRASE_DIM, nonzero: bool = F
     """Rows whose embedding is exactly ``dim`` finite numbers; ``nonzero`` also drops all-zero vectors."""
     out = parse_phrase_vectors(df, dim).where(F.col("embedding").isNotNull())
     if nonzero:
-        out = out.where(~is_all_zero(F.col("embedding")))
+        out = out.where(~is_all_zero(F.col("embedding"), dim))
     return out
 
 
