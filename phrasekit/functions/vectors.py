@@ -1,11 +1,12 @@
 """Column expressions over ``array<double>`` vectors.
 
-All functions return Spark ``Column`` objects. Given the vector length
-(``dim``) they expand to flat arithmetic over the elements, which Spark
-compiles into whole-stage generated code; without it they fall back to
-higher-order array functions, which are interpreted and much slower.
-Centroid sets are small, size-checked constants (``MAX_CONSTANT_NUMBERS``)
-inlined into the expressions, which spares a join per row.
+All functions return Spark ``Column`` objects built from Spark's array
+functions (``zip_with``, ``aggregate``, ``transform``), so a vector
+operation is one compact expression whatever the vector length; written
+out element by element the expressions grow with the dimension and their
+compile time dominates small and medium jobs. Centroid sets are small,
+size-checked constants (``MAX_CONSTANT_NUMBERS``) folded into one literal,
+which spares a join per row.
 """
 
 from __future__ import annotations
@@ -35,45 +36,26 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def _flat_sum(terms: list) -> Column:
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+def _const(v) -> Column:
+    """A constant vector as one literal array."""
+    return F.array(*[F.lit(float(x)) for x in v])
 
 
-def _el(a, i: int):
-    """Element ``i`` of a vector column, or of a constant vector."""
-    if isinstance(a, Column):
-        return a[i]
-    return F.lit(float(a[i]))
+def _as_col(a) -> Column:
+    return a if isinstance(a, Column) else _const(a)
 
 
 def dot(a, b, dim: int | None = None) -> Column:
-    """a . b; with ``dim`` (or a constant side) a flat sum that stays in generated code."""
-    if dim is None and not isinstance(b, Column):
-        dim = len(b)
-    if dim is None:
-        return _sum(F.zip_with(a, b, lambda x, y: x * y))
-    return _flat_sum([_el(a, i) * _el(b, i) for i in range(dim)])
+    """a . b as one array fold (``dim`` is accepted for symmetry and not needed)."""
+    return _sum(F.zip_with(_as_col(a), _as_col(b), lambda x, y: x * y))
 
 
 def norm(a: Column, dim: int | None = None) -> Column:
-    if dim is None:
-        return F.sqrt(F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x))
-    return F.sqrt(_flat_sum([a[i] * a[i] for i in range(dim)]))
+    return F.sqrt(F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x))
 
 
 def sq_euclidean(a, b, dim: int | None = None) -> Column:
-    if dim is None and not isinstance(b, Column):
-        dim = len(b)
-    if dim is None:
-        return _sum(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)))
-    terms = []
-    for i in range(dim):
-        d = _el(a, i) - _el(b, i)
-        terms.append(d * d)
-    return _flat_sum(terms)
+    return _sum(F.zip_with(_as_col(a), _as_col(b), lambda x, y: (x - y) * (x - y)))
 
 
 def euclidean(a, b, dim: int | None = None) -> Column:
@@ -82,8 +64,8 @@ def euclidean(a, b, dim: int | None = None) -> Column:
 
 def cosine_distance(a: Column, b: Column, dim: int | None = None) -> Column:
     """1 - a.b / (|a||b|); NaN when either vector is zero."""
-    den = norm(a, dim) * norm(b, dim)
-    return F.when(den == 0, F.lit(float("nan"))).otherwise(F.lit(1.0) - dot(a, b, dim) / den)
+    den = norm(a) * norm(b)
+    return F.when(den == 0, F.lit(float("nan"))).otherwise(F.lit(1.0) - dot(a, b) / den)
 
 
 def distance(a: Column, b: Column, metric: str, dim: int | None = None) -> Column:
@@ -98,34 +80,34 @@ def distance(a: Column, b: Column, metric: str, dim: int | None = None) -> Colum
 
 
 def is_all_zero(a: Column, dim: int | None = None) -> Column:
-    if dim is None:
-        return F.forall(a, lambda x: x == 0)
-    out = a[0] == 0
-    for i in range(1, dim):
-        out = out & (a[i] == 0)
-    return out
+    return F.forall(a, lambda x: x == 0)
 
 
 def scale(a: Column, factor: Column, dim: int | None = None) -> Column:
-    if dim is None:
-        return F.transform(a, lambda x: x * factor)
-    return F.array(*[a[i] * factor for i in range(dim)])
+    return F.transform(a, lambda x: x * factor)
+
+
+def _divide_by_norm(a: Column, floor: float | None) -> Column:
+    """``a / |a|`` with the norm computed once per row (the fold's finish step)."""
+
+    def finish(acc):
+        n = F.sqrt(acc)
+        if floor is not None:
+            n = F.greatest(n, F.lit(floor))
+            return F.transform(a, lambda x: x / n)
+        return F.when(n > 0, F.transform(a, lambda x: x / n))
+
+    return F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x, finish)
 
 
 def unit(a: Column, dim: int | None = None) -> Column:
     """``a / |a|``; null for a zero vector."""
-    n = norm(a, dim)
-    if dim is None:
-        return F.when(n > 0, F.transform(a, lambda x: x / n))
-    return F.when(n > 0, F.array(*[a[i] / n for i in range(dim)]))
+    return _divide_by_norm(a, None)
 
 
 def l2_normalize(a: Column, floor: float = 1e-12, dim: int | None = None) -> Column:
     """Each element divided by max(|a|, floor); zero vectors stay zero."""
-    n = F.greatest(norm(a, dim), F.lit(floor))
-    if dim is None:
-        return F.transform(a, lambda x: x / n)
-    return F.array(*[a[i] / n for i in range(dim)])
+    return _divide_by_norm(a, floor)
 
 
 def add(a: Column, b: Column) -> Column:
@@ -138,9 +120,7 @@ def sub(a: Column, b: Column) -> Column:
 
 def lerp(a: Column, b: Column, t: Column, dim: int | None = None) -> Column:
     """a + t * (b - a), element-wise."""
-    if dim is None:
-        return F.zip_with(a, b, lambda x, y: x + t * (y - x))
-    return F.array(*[a[i] + t * (b[i] - a[i]) for i in range(dim)])
+    return F.zip_with(a, b, lambda x, y: x + t * (y - x))
 
 
 def check_constant_size(vectors: Sequence[Sequence[float]]) -> None:
@@ -150,41 +130,56 @@ def check_constant_size(vectors: Sequence[Sequence[float]]) -> None:
 
 
 def literal_vectors(vectors: Sequence[Sequence[float]]) -> Column:
-    """A constant ``array<array<double>>`` of a small, size-checked vector set."""
+    """A constant ``array<array<double>>`` of a small, size-checked vector set.
+
+    The set travels as one JSON text that the optimizer folds into a single
+    literal, so the plan stays small however many numbers the set holds.
+    """
+    import json
+
     check_constant_size(vectors)
-    return F.array(*[F.array(*[F.lit(float(x)) for x in v]) for v in vectors])
+    text = json.dumps([[float(x) for x in v] for v in vectors])
+    return F.from_json(F.lit(text), "array<array<double>>")
+
+
+def _hof_dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+
+
+def _hof_sq(a: Column, b: Column) -> Column:
+    return F.aggregate(
+        F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0).cast("double"), lambda acc, x: acc + x
+    )
 
 
 def distances_to_set(x: Column, vectors: Sequence[Sequence[float]], metric: str) -> Column:
     """Array of distances from ``x`` to each vector of a constant set.
 
     ``metric`` is ``cosine`` (1 - cos), ``sqeuclidean`` or ``euclidean``.
-    Each distance is a flat arithmetic expression over the elements with the
-    constants inlined, so the whole row stays in generated code. For cosine
-    the set is normalised once on the driver: one norm and k dot products
-    per row.
+    The set is one folded literal and the distances are array functions
+    over it, which keeps the plan and its compile time small. For cosine the
+    set is normalised once on the driver (a zero vector gives NaN), so each
+    row needs one norm and k dot products.
     """
     import math
 
     check_constant_size(vectors)
     if not vectors:
         return F.array().cast("array<double>")
-    dim = len(vectors[0])
     if metric == "cosine":
-        xn = norm(x, dim)
-        out = []
+        units = []
         for v in vectors:
             n = math.sqrt(sum(float(e) * float(e) for e in v))
-            if n == 0:
-                out.append(F.lit(float("nan")))
-                continue
-            u = [float(e) / n for e in v]
-            out.append(F.when(xn > 0, F.lit(1.0) - dot(x, u) / xn).otherwise(F.lit(float("nan"))))
-        return F.array(*out)
+            units.append([float(e) / n if n > 0 else float("nan") for e in v])
+        xn = F.sqrt(F.aggregate(x, F.lit(0.0).cast("double"), lambda acc, e: acc + e * e))
+        return F.transform(
+            literal_vectors(units),
+            lambda u: F.when(xn > 0, F.lit(1.0) - _hof_dot(x, u) / xn).otherwise(F.lit(float("nan"))),
+        )
     if metric == "sqeuclidean":
-        return F.array(*[sq_euclidean(x, v) for v in vectors])
+        return F.transform(literal_vectors(vectors), lambda c: _hof_sq(x, c))
     if metric == "euclidean":
-        return F.array(*[euclidean(x, v) for v in vectors])
+        return F.transform(literal_vectors(vectors), lambda c: F.sqrt(_hof_sq(x, c)))
     raise ValueError(f"unknown distance metric {metric!r}")
 
 
