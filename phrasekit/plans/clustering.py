@@ -194,42 +194,64 @@ def cluster_composition(spark: SparkSession, data_dir: str, model_id: int = DEFA
     return ce.composition(ce.contingency(a))
 
 
-def metric_bundle(assigned: DataFrame, model: ClusterModel) -> DataFrame:
-    """One row of eleven measures of an assigned table (labels may be null).
+BUNDLE_SCHEMA = (
+    "rows bigint, clusters_used int, labels int, cohesion double, separability double, composite double, "
+    "rand double, adjusted_rand double, nmi double, silhouette double, davies_bouldin double, "
+    "calinski_harabasz double"
+)
+
+
+def metric_values(assigned: DataFrame, model: ClusterModel) -> dict:
+    """The eleven measures of an assigned table (labels may be null) as numbers.
 
     rows, clusters_used and labels count the rows, non-empty clusters and
     distinct labels; cohesion, separability and composite (alpha 0.6) use the
     model's pair distance; rand, adjusted_rand and nmi compare with the
     labelled rows; silhouette uses the model's metric; Davies-Bouldin and
-    Calinski-Harabasz are Euclidean.
+    Calinski-Harabasz are Euclidean. Each measure is one aggregate job over
+    the persisted rows whose one-row result is read back, which keeps every
+    plan small.
     """
-    a = assigned.cache()
-    m = model.pair_distance
-    labelled = a.where(F.col("label").isNotNull())
-    counts = a.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("cluster").cast("int").alias("clusters_used"),
-        F.countDistinct("label").cast("int").alias("labels"),
-    )
-    comp = ce.composite_index(ce.cohesion(a, m, PHRASE_DIM), ce.separability(a, m, PHRASE_DIM))
-    ext = ce.external_scores(ce.contingency(labelled))
-    sil = mean_silhouette(silhouette_values(a, "vec_id", "cluster", "embedding", m, PHRASE_DIM))
-    db = ce.davies_bouldin(a, PHRASE_DIM)
-    ch = ce.calinski_harabasz(a, PHRASE_DIM)
-    return counts.select(
-        "rows",
-        "clusters_used",
-        "labels",
-        comp.select("cohesion").scalar().alias("cohesion"),
-        comp.select("separability").scalar().alias("separability"),
-        comp.select("composite").scalar().alias("composite"),
-        ext.select("rand").scalar().alias("rand"),
-        ext.select("adjusted_rand").scalar().alias("adjusted_rand"),
-        ext.select("nmi").scalar().alias("nmi"),
-        sil.select("silhouette").scalar().alias("silhouette"),
-        db.select("davies_bouldin").scalar().alias("davies_bouldin"),
-        ch.select("calinski_harabasz").scalar().alias("calinski_harabasz"),
-    )
+    from pyspark import StorageLevel
+
+    a = assigned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        m = model.pair_distance
+        counts = a.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.countDistinct("cluster").cast("int").alias("clusters_used"),
+            F.countDistinct("label").cast("int").alias("labels"),
+        ).first().asDict()
+        coh = ce.cohesion(a, m, PHRASE_DIM).first()["cohesion"]
+        sep = ce.separability(a, m, PHRASE_DIM).first()["separability"]
+        ext = ce.external_scores(ce.contingency(a.where(F.col("label").isNotNull()))).first()
+        sil = mean_silhouette(silhouette_values(a, "vec_id", "cluster", "embedding", m, PHRASE_DIM)).first()
+        db = ce.davies_bouldin(a, PHRASE_DIM).first()["davies_bouldin"]
+        ch = ce.calinski_harabasz(a, PHRASE_DIM).first()["calinski_harabasz"]
+    finally:
+        a.unpersist()
+    nan = float("nan")
+    coh = nan if coh is None else coh
+    sep = nan if sep is None else sep
+    return {
+        **counts,
+        "cohesion": coh,
+        "separability": sep,
+        "composite": 0.6 * coh - 0.4 * sep,
+        "rand": ext["rand"] if ext else None,
+        "adjusted_rand": ext["adjusted_rand"] if ext else None,
+        "nmi": ext["nmi"] if ext else None,
+        "silhouette": sil["silhouette"] if sil else None,
+        "davies_bouldin": db,
+        "calinski_harabasz": ch,
+    }
+
+
+def metric_bundle(assigned: DataFrame, model: ClusterModel) -> DataFrame:
+    """One row of the eleven measures (see ``metric_values``)."""
+    v = metric_values(assigned, model)
+    names = [f.split()[0] for f in BUNDLE_SCHEMA.split(", ")]
+    return assigned.sparkSession.createDataFrame([tuple(v[n] for n in names)], BUNDLE_SCHEMA)
 
 
 def cluster_metrics(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
