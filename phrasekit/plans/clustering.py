@@ -20,7 +20,7 @@ from ..operators.assign import assign, centroid_distance_table
 from ..operators.silhouette import mean_silhouette, silhouette_values
 from ..sources.models import ClusterModel, centroid_rows, fetch_model, resolve_metric
 from ..sources.tables import read_table
-from ..sources.vectors import clusterable_vectors
+from ..sources.vectors import PARSED_VECTORS_CTE, clusterable_vectors
 from .geometry import draw_sample
 from .splits import random_split
 
@@ -329,3 +329,48 @@ def cluster_evaluation_report(spark: SparkSession, data_dir: str, model_id: int
         part_df = bundle.unionByName(matrix).unionByName(comp_rows)
         out = part_df if out is None else out.unionByName(part_df)
     return out
+
+
+# DuckDB reference SQL: one row per (model, centroid) with the resolved metric.
+LOAD_CLUSTER_MODEL_SQL = """
+SELECT model_id, (i - 1)::INTEGER AS cluster, centroids[i] AS centroid, len(centroids[i])::INTEGER AS dims,
+       n_clusters, coalesce(distance_metric, 'cosine') AS distance_metric, inertia, n_iter
+FROM cluster_models, range(1, len(centroids) + 1) t(i)
+"""
+
+# DuckDB reference SQL: distance from every valid non-zero vector to each centroid of model 1.
+MODEL_DISTANCES_CTE = """m AS (SELECT centroids, coalesce(distance_metric, 'cosine') AS metric FROM cluster_models
+      WHERE model_id = 1),
+cents AS (SELECT (i - 1)::INTEGER AS cluster, centroids[i] AS c, metric FROM m, range(1, len(centroids) + 1) t(i)),
+dist AS (
+    SELECT x.vec_id, cents.cluster,
+           CASE WHEN metric = 'cosine'
+                THEN 1 - list_dot_product(x.v, c) / (sqrt(list_dot_product(x.v, x.v)) * sqrt(list_dot_product(c, c)))
+                ELSE list_sum(list_transform(list_zip(x.v, c), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) END AS distance
+    FROM clusterable x CROSS JOIN cents
+),
+ranked AS (
+    SELECT vec_id, cluster, distance,
+           (row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster))::INTEGER AS rank
+    FROM dist
+)"""
+
+# DuckDB reference SQL: nearest centroid of model 1 for every valid non-zero vector.
+KMEANS_PREDICT_SQL = "WITH " + PARSED_VECTORS_CTE + ",\n" + MODEL_DISTANCES_CTE + """
+SELECT vec_id, cluster, distance FROM ranked WHERE rank = 1
+"""
+
+# DuckDB reference SQL: every (vector, centroid) distance of model 1 with its rank.
+CENTROID_DISTANCES_SQL = "WITH " + PARSED_VECTORS_CTE + ",\n" + MODEL_DISTANCES_CTE + """
+SELECT vec_id, cluster, distance, rank FROM ranked
+"""
+
+# DuckDB reference SQL: label x cluster counts of model 1, zero cells included.
+CLASS_CLUSTER_MATRIX_SQL = "WITH " + PARSED_VECTORS_CTE + ",\n" + MODEL_DISTANCES_CTE + """,
+a AS (SELECT r.cluster, x.label FROM ranked r JOIN clusterable x USING (vec_id)
+      WHERE r.rank = 1 AND x.label IS NOT NULL),
+labels AS (SELECT DISTINCT label FROM a),
+clusters AS (SELECT DISTINCT cluster FROM a)
+SELECT l.label, c.cluster, (SELECT count(*) FROM a WHERE a.label = l.label AND a.cluster = c.cluster) AS n
+FROM labels l CROSS JOIN clusters c
+"""

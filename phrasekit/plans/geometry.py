@@ -17,7 +17,7 @@ from ..operators import geometry as geo
 from ..operators.sampling import mark_smallest
 from ..operators.silhouette import euclidean_silhouette_values, mean_silhouette
 from ..sources.tables import read_table
-from ..sources.vectors import labelled_vectors, valid_phrase_vectors
+from ..sources.vectors import PARSED_VECTORS_CTE, labelled_vectors, valid_phrase_vectors
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +103,27 @@ def draw_sample(df: DataFrame, size: int, seed: int, id_col: str = "vec_id", pur
 def display_sample(spark: SparkSession, data_dir: str, size: int = 5000, seed: int = 42) -> DataFrame:
     """A seeded sample of at most ``size`` labelled phrase vectors."""
     return draw_sample(labelled(spark, data_dir), size, seed, purpose="display")
+
+
+# DuckDB reference SQL: sample variance of each coordinate and its share.
+COMPONENT_VARIANCE_SQL = "WITH " + PARSED_VECTORS_CTE + """,
+coords AS (SELECT i AS component, v[i] AS x FROM vectors, range(1, 51) t(i)),
+var AS (SELECT component::INTEGER AS component, var_samp(x) AS variance FROM coords GROUP BY component)
+SELECT component, variance, variance / sum(variance) OVER () AS share FROM var
+"""
+
+# DuckDB reference SQL: per label, mean Euclidean distance to the label's mean vector.
+CLASS_INTRA_DISTANCE_SQL = "WITH " + PARSED_VECTORS_CTE + """,
+coords AS (SELECT label, i, avg(v[i]) AS m FROM labelled, range(1, 51) t(i) GROUP BY label, i),
+means AS (SELECT label, list(m ORDER BY i) AS mu FROM coords GROUP BY label)
+SELECT l.label, avg(list_distance(l.v, m.mu)) AS intra_mean_distance
+FROM labelled l JOIN means m USING (label) GROUP BY l.label
+"""
+
+# DuckDB reference SQL: Euclidean distance between every ordered pair of class means.
+CLASS_CENTROID_DISTANCES_SQL = "WITH " + PARSED_VECTORS_CTE + """,
+coords AS (SELECT label, i, avg(v[i]) AS m FROM labelled, range(1, 51) t(i) GROUP BY label, i),
+means AS (SELECT label, list(m ORDER BY i) AS mu FROM coords GROUP BY label)
+SELECT a.label AS label_a, b.label AS label_b, list_distance(a.mu, b.mu) AS distance
+FROM means a CROSS JOIN means b
+"""

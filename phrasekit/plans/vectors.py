@@ -84,3 +84,19 @@ def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise((F.col("before") - F.col("after")) / F.col("before"))
         .alias("removed_ratio"),
     )
+
+
+# DuckDB reference SQL: the near-duplicate report over phrase_embeddings.
+DEDUP_REPORT_SQL = r"""
+WITH keys AS (
+    SELECT trim(regexp_replace(
+               regexp_replace(replace(replace(replace(lower(frase), '<url>', ''), '<user>', ''), '<subreddit>', ''),
+                              '[^\p{L}\p{N}_\s]', ' ', 'g'),
+               '\s+', ' ', 'g')) AS k
+    FROM phrase_embeddings
+),
+t AS (SELECT count(*) AS before, count(DISTINCT k) AS after FROM keys)
+SELECT before, after, before - after AS removed,
+       CASE WHEN before = 0 THEN 0.0 ELSE (before - after) / before END AS removed_ratio
+FROM t
+"""

@@ -61,3 +61,38 @@ def write_vector_tables(df: DataFrame, typed_path: str, quarantine_path: str, di
     """Write the typed vector table and the quarantine of rejected rows as Parquet."""
     valid_phrase_vectors(df, dim).write.mode("overwrite").parquet(typed_path)
     rejected_phrase_vectors(df, dim).write.mode("overwrite").parquet(quarantine_path)
+
+
+# DuckDB reference SQL: phrase vector rows with the parsed vector ``v``
+# (null unless the text is a bracketed list of 50 finite decimal numbers).
+PARSED_VECTORS_CTE = r"""parsed AS (
+    SELECT vec_id, "user", frase, label, embedding AS embedding_text,
+           CASE WHEN regexp_full_match(embedding,
+                '\s*\[\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?(\s*,\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)*\s*\]\s*')
+                THEN list_transform(string_split(regexp_extract(embedding, '\[(.*)\]', 1), ','),
+                                    lambda x: TRY_CAST(regexp_replace(x, '^\s+|\s+$', '', 'g') AS DOUBLE)) END AS parsed_v
+    FROM phrase_embeddings
+),
+vectors AS (
+    SELECT vec_id, "user", frase, label, embedding_text, parsed_v AS v
+    FROM parsed
+    WHERE parsed_v IS NOT NULL AND len(parsed_v) = 50
+      AND list_bool_and(list_transform(parsed_v, lambda x: x IS NOT NULL AND isfinite(x)))
+),
+labelled AS (SELECT vec_id, label, v FROM vectors WHERE label IS NOT NULL),
+clusterable AS (
+    SELECT * FROM vectors WHERE NOT list_bool_and(list_transform(v, lambda x: x = 0))
+)"""
+
+# Rows of phrase_embeddings whose vector text is unusable, with the reason.
+VECTOR_QUARANTINE_SQL = "WITH " + PARSED_VECTORS_CTE + r"""
+SELECT p.vec_id,
+       CASE WHEN p.embedding_text IS NULL THEN 'null'
+            WHEN regexp_full_match(p.embedding_text, '\s*\[\s*\]\s*') THEN 'length'
+            WHEN p.parsed_v IS NOT NULL
+                 AND list_bool_and(list_transform(p.parsed_v, lambda x: x IS NOT NULL AND isfinite(x))) THEN 'length'
+            ELSE 'parse' END AS reason,
+       p.embedding_text
+FROM parsed p LEFT JOIN vectors v ON p.vec_id = v.vec_id
+WHERE v.vec_id IS NULL
+"""
