@@ -1,21 +1,48 @@
-"""Nearest-centroid assignment against a model held as constants.
+"""Nearest-centroid assignment against a model held on the driver.
 
-Each row computes its k distances in one projection (no join, no shuffle);
-the centroid set is embedded in the plan as a literal array.
+A model is k x d numbers, bounded by the model and not by the data. Every
+task assigns its rows Arrow batch by Arrow batch with one matrix product
+against the k centroids (``mapInArrow``), appending the nearest centroid's
+0-based index (lowest on ties) and its distance to the batch: a narrow
+projection next to the scan, with no join and no shuffle. Distances are
+``1 - cos`` for cosine models and squared Euclidean otherwise; a zero
+centroid has no cosine distance and is never nearest.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.vectors import argmin, distances_to_set
 from ..sources.models import ClusterModel
 
 
-def with_distances(df: DataFrame, model: ClusterModel, vec_col: str = "embedding", out: str = "dists") -> DataFrame:
-    """Add ``out``: distances to every centroid (1 - cos, or squared Euclidean)."""
-    return df.withColumn(out, distances_to_set(F.col(vec_col), model.centroids, model.distance))
+def vector_matrix(col: pa.Array, dim: int) -> np.ndarray:
+    """An Arrow list<double> column of ``dim``-long vectors as an n x dim float64 matrix."""
+    flat = np.asarray(col.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
+    return flat.reshape(len(col), dim)
+
+
+def distance_matrix(x: np.ndarray, centroids: np.ndarray, metric: str) -> np.ndarray:
+    """n x k distances: ``cosine`` (1 - cos) or ``sqeuclidean``; undefined entries are +inf."""
+    xx = np.einsum("ij,ij->i", x, x)
+    if metric == "cosine":
+        cn = np.linalg.norm(centroids, axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            d = 1.0 - (x @ (centroids / cn[:, None]).T) / np.sqrt(xx)[:, None]
+    elif metric == "sqeuclidean":
+        cc = np.einsum("ij,ij->i", centroids, centroids)
+        d = np.maximum(xx[:, None] - 2.0 * (x @ centroids.T) + cc[None, :], 0.0)
+    else:
+        raise ValueError(f"unknown assignment metric {metric!r}")
+    return np.where(np.isnan(d), np.inf, d)
+
+
+def _vector_index(schema: T.StructType, vec_col: str) -> int:
+    return [f.name for f in schema.fields].index(vec_col)
 
 
 def assign(
@@ -25,28 +52,90 @@ def assign(
     cluster_col: str = "cluster",
     distance_col: str | None = "distance",
 ) -> DataFrame:
-    """Add the nearest centroid's 0-based index (lowest on ties) and its distance."""
-    tmp = "__dists"
-    out = with_distances(df, model, vec_col, tmp).withColumn(cluster_col, argmin(F.col(tmp)))
+    """Add the nearest centroid's 0-based index (lowest on ties) and its distance.
+
+    ``vec_col`` holds non-null vectors of the model's dimension.
+    """
+    cents = np.asarray(model.centroids, dtype=np.float64)
+    dim, metric = cents.shape[1], model.distance
+    src = df.withColumn(vec_col, F.col(vec_col).cast("array<double>"))
+    pos = _vector_index(src.schema, vec_col)
+    fields = list(src.schema.fields) + [T.StructField(cluster_col, T.IntegerType())]
     if distance_col:
-        out = out.withColumn(distance_col, F.array_min(F.col(tmp)))
-    return out.drop(tmp)
+        fields.append(T.StructField(distance_col, T.DoubleType()))
+
+    def run(batches):
+        for b in batches:
+            if b.num_rows == 0:
+                arrays = list(b.columns) + [pa.array([], pa.int32())] + ([pa.array([], pa.float64())] if distance_col else [])
+            else:
+                d = distance_matrix(vector_matrix(b.column(pos), dim), cents, metric)
+                a = np.argmin(d, axis=1)
+                arrays = list(b.columns) + [pa.array(a.astype(np.int32))]
+                if distance_col:
+                    arrays.append(pa.array(d[np.arange(len(a)), a]))
+            names = list(b.schema.names) + [cluster_col] + ([distance_col] if distance_col else [])
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    return src.mapInArrow(run, T.StructType(fields))
 
 
 def centroid_distance_table(df: DataFrame, model: ClusterModel, id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
     """One row per (row, centroid) with the distance and its rank among the row's k distances.
 
-    Rank 1 is the smallest distance; ties rank the lower cluster first. The
-    ranking sorts each row's own k-element array, so it needs no window.
+    Rank 1 is the smallest distance; ties rank the lower cluster first. Each
+    task ranks its own rows' k distances, so no window or shuffle is needed.
     """
-    d = with_distances(df.select(id_col, vec_col), model, vec_col, "dists")
-    ranked = d.select(id_col, "dists", F.posexplode("dists").alias("cluster", "distance"))
-    dist, cl = F.col("distance"), F.col("cluster")
-    ahead = [
-        F.when((F.col("dists")[j] < dist) | ((F.col("dists")[j] == dist) & (F.lit(j) < cl)), 1).otherwise(0)
-        for j in range(model.k)
-    ]
-    rank = F.lit(1)
-    for t in ahead:
-        rank = rank + t
-    return ranked.select(id_col, cl.cast("int").alias("cluster"), "distance", rank.cast("int").alias("rank"))
+    cents = np.asarray(model.centroids, dtype=np.float64)
+    k, dim, metric = cents.shape[0], cents.shape[1], model.distance
+    src = df.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("v"))
+    out_schema = pa.schema([(id_col, pa.int64()), ("cluster", pa.int32()), ("distance", pa.float64()),
+                            ("rank", pa.int32())])
+
+    def run(batches):
+        for b in batches:
+            n = b.num_rows
+            if n == 0:
+                continue
+            d = distance_matrix(vector_matrix(b.column(1), dim), cents, metric)
+            order = np.argsort(d, axis=1, kind="stable")
+            rank = np.empty_like(order)
+            np.put_along_axis(rank, order, np.arange(1, k + 1)[None, :].repeat(n, axis=0), axis=1)
+            ids = b.column(0).to_numpy(zero_copy_only=False)
+            shown = np.where(np.isinf(d), np.nan, d)
+            yield pa.RecordBatch.from_pydict(
+                {id_col: np.repeat(ids, k), "cluster": np.tile(np.arange(k, dtype=np.int32), n),
+                 "distance": shown.reshape(-1), "rank": rank.reshape(-1).astype(np.int32)}, schema=out_schema)
+
+    return src.mapInArrow(run, f"{id_col} bigint, cluster int, distance double, rank int")
+
+
+def model_partition_summary(df: DataFrame, models: list[tuple[int, ClusterModel]], vec_col: str = "embedding") -> DataFrame:
+    """Per (model, cluster): members and summed assignment distance, for many models in one pass.
+
+    Every task assigns its rows under each model and emits only per-(model,
+    cluster) partial counts and sums; a small aggregate combines them.
+    """
+    mats = [(mid, np.asarray(m.centroids, dtype=np.float64), m.distance) for mid, m in models]
+    dim = mats[0][1].shape[1]
+    schema = pa.schema([("model_id", pa.int64()), ("cluster", pa.int32()), ("size", pa.int64()), ("dist", pa.float64())])
+
+    def run(batches):
+        acc = {mid: (np.zeros(len(c)), np.zeros(len(c))) for mid, c, _ in mats}
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x = vector_matrix(b.column(0), dim)
+            for mid, c, metric in mats:
+                d = distance_matrix(x, c, metric)
+                a = np.argmin(d, axis=1)
+                np.add.at(acc[mid][0], a, 1.0)
+                np.add.at(acc[mid][1], a, d[np.arange(len(a)), a])
+        rows = [(mid, c, int(n[c]), float(s[c])) for mid, (n, s) in acc.items() for c in range(len(n)) if n[c] > 0]
+        yield pa.RecordBatch.from_pydict(
+            {"model_id": [r[0] for r in rows], "cluster": [r[1] for r in rows], "size": [r[2] for r in rows],
+             "dist": [r[3] for r in rows]}, schema=schema)
+
+    parts = df.select(F.col(vec_col).cast("array<double>")).mapInArrow(
+        run, "model_id bigint, cluster int, size bigint, dist double")
+    return parts.groupBy("model_id", "cluster").agg(F.sum("size").alias("size"), F.sum("dist").alias("dist"))

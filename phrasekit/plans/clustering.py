@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.vectors import MAX_CONSTANT_NUMBERS, PHRASE_DIM, argmin, distances_to_set
+from ..functions.vectors import MAX_CONSTANT_NUMBERS, PHRASE_DIM
 from ..operators import cluster_eval as ce
-from ..operators.assign import assign, centroid_distance_table
+from ..operators.assign import assign, centroid_distance_table, model_partition_summary
 from ..operators.silhouette import mean_silhouette, silhouette_values
 from ..sources.models import ClusterModel, centroid_rows, fetch_model, resolve_metric
 from ..sources.tables import read_table
@@ -60,31 +60,20 @@ def load_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved model: saved figures and how the model partitions the current vectors.
 
-    All models are applied in one pass: every row computes, per model, its
-    nearest centroid and distance from the models' literal centroid arrays,
-    then one aggregate per (model, cluster) follows.
+    All models are applied in one pass over the vectors: each task assigns
+    its rows under every model and emits per-(model, cluster) partial counts
+    and distance sums, so only models x clusters rows are shuffled.
     """
     models_df = read_table(spark, data_dir, "cluster_models")
     rows = models_df.select("model_id", "centroids", "distance_metric").collect()
     total = sum(len(c) for r in rows for c in r["centroids"])
     if total > MAX_CONSTANT_NUMBERS:
         raise ValueError("saved models are too large to apply in one pass")
-    per_model = []
-    for r in rows:
-        metric = resolve_metric(r["distance_metric"])
-        cents = [list(map(float, c)) for c in r["centroids"]]
-        d = distances_to_set(F.col("embedding"), cents, "cosine" if metric == "cosine" else "sqeuclidean")
-        per_model.append(
-            F.struct(F.lit(r["model_id"]).cast("long").alias("model_id"), argmin(d).alias("cluster"),
-                     F.array_min(d).alias("distance"))
-        )
-    v = vectors_of(spark, data_dir)
-    if not per_model:
+    models = [(r["model_id"], ClusterModel([list(map(float, c)) for c in r["centroids"]],
+                                           resolve_metric(r["distance_metric"]))) for r in rows]
+    if not models:
         return models_df.select("model_id").limit(0)
-    exploded = v.select(F.explode(F.array(*per_model)).alias("a")).select("a.*")
-    per_cluster = exploded.groupBy("model_id", "cluster").agg(
-        F.count(F.lit(1)).alias("size"), F.sum("distance").alias("dist")
-    )
+    per_cluster = model_partition_summary(vectors_of(spark, data_dir), models)
     per = per_cluster.groupBy("model_id").agg(
         F.sum("size").alias("assigned_rows"),
         F.count(F.lit(1)).cast("int").alias("used_clusters"),
