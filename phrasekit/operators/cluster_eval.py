@@ -18,6 +18,8 @@ which uses the tiled pair sums.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,53 +130,98 @@ def composite_index(cohesion_df: DataFrame, separability_df: DataFrame, alpha: f
     )
 
 
-def davies_bouldin(assigned: DataFrame, dim: int, cluster_col: str = "cluster", vec_col: str = "embedding") -> DataFrame:
-    """One row ``davies_bouldin`` with Euclidean distances."""
-    means = cluster_means(assigned, dim, cluster_col, vec_col)
-    spread = (
-        _with_own_mean(assigned, means, cluster_col)
-        .groupBy(cluster_col)
-        .agg(F.avg(euclidean(F.col(vec_col), F.col("mean"), dim)).alias("s"), F.first("mean").alias("mean"))
-    )
-    folded = _fold_clusters(spread, [cluster_col, "s", "mean"])
-    cl = F.col("cl")
-    k = F.size(cl)
-    idx = F.sequence(F.lit(0), k - 1)
+_MOMENT_ARROW = pa.schema([("c", pa.int64()), ("n", pa.int64()), ("sx", pa.list_(pa.float64())),
+                           ("sd", pa.float64()), ("sdd", pa.float64())])
 
-    def ratio(i, j):
-        a, b = F.element_at(cl, i + 1), F.element_at(cl, j + 1)
-        m = euclidean(a["mean"], b["mean"])
-        return F.when(m == 0, F.lit(0.0)).otherwise((a["s"] + b["s"]) / m)
 
-    r = F.transform(idx, lambda i: F.array_max(F.transform(F.filter(idx, lambda j: j != i), lambda j: ratio(i, j))))
-    all_tight = F.forall(cl, lambda c: c["s"] == 0)
-    db = F.aggregate(r, F.lit(0.0), lambda acc, x: acc + x) / k
-    return folded.select(
-        F.when(k < 2, F.lit(NAN)).when(all_tight, F.lit(0.0)).otherwise(db).alias("davies_bouldin")
-    )
+def _moments_task(dim: int, means: dict | None):
+    """Per task and cluster: count, vector sum and, given the means, sums of |x - mu| and |x - mu|^2."""
+
+    def run(batches):
+        acc: dict = {}
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            c = b.column(0).to_numpy(zero_copy_only=False)
+            flat = np.asarray(b.column(1).flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
+            x = flat.reshape(b.num_rows, dim)
+            for g in np.unique(c):
+                rows = x[c == g]
+                n, sx, sd, sdd = acc.get(int(g), (0, np.zeros(dim), 0.0, 0.0))
+                if means is not None:
+                    diff = rows - means[int(g)]
+                    dd = np.einsum("ij,ij->i", diff, diff)
+                    sd += float(np.sqrt(dd).sum())
+                    sdd += float(dd.sum())
+                acc[int(g)] = (n + len(rows), sx + rows.sum(axis=0), sd, sdd)
+        keys = sorted(acc)
+        yield pa.RecordBatch.from_pydict(
+            {"c": keys, "n": [acc[g][0] for g in keys], "sx": [acc[g][1].tolist() for g in keys],
+             "sd": [acc[g][2] for g in keys], "sdd": [acc[g][3] for g in keys]}, schema=_MOMENT_ARROW)
+
+    return run
+
+
+def cluster_spreads(assigned: DataFrame, dim: int, cluster_col: str = "cluster", vec_col: str = "embedding") -> dict:
+    """Per non-empty cluster: ``(n, mean, sum |x - mean|, sum |x - mean|^2)`` on the driver.
+
+    Two passes over the rows, each emitting one partial row per cluster and
+    task (Arrow batches, vectorised); only k summaries reach the driver.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    src = assigned.select(F.col(cluster_col).cast("long"), F.col(vec_col).cast("array<double>"))
+    schema = "c bigint, n bigint, sx array<double>, sd double, sdd double"
+
+    def combine(means):
+        parts = src.mapInArrow(_moments_task(dim, means), schema)
+        rows = parts.groupBy("c").agg(
+            F.sum("n").alias("n"), vector_to_array(Summarizer.sum(array_to_vector("sx"))).alias("sx"),
+            F.sum("sd").alias("sd"), F.sum("sdd").alias("sdd")).collect()
+        return {int(r["c"]): r for r in rows}
+
+    first = combine(None)
+    means = {g: np.asarray(r["sx"], dtype=np.float64) / r["n"] for g, r in first.items()}
+    second = combine(means)
+    return {g: (int(r["n"]), means[g], float(r["sd"]), float(r["sdd"])) for g, r in second.items()}
+
+
+def _one(assigned: DataFrame, name: str, value: float) -> DataFrame:
+    return assigned.sparkSession.createDataFrame([(value,)], f"{name} double")
+
+
+def davies_bouldin(assigned: DataFrame, dim: int, cluster_col: str = "cluster", vec_col: str = "embedding") -> DataFrame:
+    """One row ``davies_bouldin`` with Euclidean distances; a pair of equal means contributes 0."""
+    st = cluster_spreads(assigned, dim, cluster_col, vec_col)
+    k = len(st)
+    if k < 2:
+        return _one(assigned, "davies_bouldin", NAN)
+    keys = sorted(st)
+    s = np.array([st[g][2] / st[g][0] for g in keys])
+    mu = np.array([st[g][1] for g in keys])
+    if np.all(s == 0):
+        return _one(assigned, "davies_bouldin", 0.0)
+    m = np.sqrt(((mu[:, None, :] - mu[None, :, :]) ** 2).sum(-1))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        r = np.where(m == 0, 0.0, (s[:, None] + s[None, :]) / m)
+    np.fill_diagonal(r, -np.inf)
+    return _one(assigned, "davies_bouldin", float(r.max(axis=1).mean()))
 
 
 def calinski_harabasz(assigned: DataFrame, dim: int, cluster_col: str = "cluster", vec_col: str = "embedding") -> DataFrame:
-    """One row ``calinski_harabasz`` = (B/(k-1)) / (W/(n-k)); 1.0 when W = 0."""
-    means = cluster_means(assigned, dim, cluster_col, vec_col)
-    overall = assigned.agg(vector_mean(vec_col, dim).alias("mu"))
-    # ``overall`` is a single row; joining it to the k cluster rows adds one column.
-    between = means.crossJoin(F.broadcast(overall)).agg(
-        F.sum(F.col("n") * sq_euclidean(F.col("mean"), F.col("mu"), dim)).alias("B"),
-        F.count(F.lit(1)).alias("k"),
-        F.sum("n").alias("n"),
-    )
-    within = _with_own_mean(assigned, means, cluster_col).agg(
-        F.sum(sq_euclidean(F.col(vec_col), F.col("mean"), dim)).alias("W")
-    )
-    both = between.select("*", within.scalar().alias("W"))
-    k, n, b, w = F.col("k"), F.col("n"), F.col("B"), F.col("W")
-    return both.select(
-        F.when((k < 2) | (k >= n), F.lit(NAN))
-        .when(w == 0, F.lit(1.0))
-        .otherwise((b / (k - 1)) / (w / (n - k)))
-        .alias("calinski_harabasz")
-    )
+    """One row ``calinski_harabasz`` = (B/(k-1)) / (W/(n-k)); 1.0 when W = 0; NaN when k < 2 or k >= n."""
+    st = cluster_spreads(assigned, dim, cluster_col, vec_col)
+    k = len(st)
+    n = sum(v[0] for v in st.values())
+    if k < 2 or k >= n:
+        return _one(assigned, "calinski_harabasz", NAN)
+    mu = sum(v[0] * v[1] for v in st.values()) / n
+    b = float(sum(v[0] * np.sum((v[1] - mu) ** 2) for v in st.values()))
+    w = float(sum(v[3] for v in st.values()))
+    if w == 0:
+        return _one(assigned, "calinski_harabasz", 1.0)
+    return _one(assigned, "calinski_harabasz", (b / (k - 1)) / (w / (n - k)))
 
 
 def contingency(assigned: DataFrame, label_col: str = "label", cluster_col: str = "cluster") -> DataFrame:

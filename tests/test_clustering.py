@@ -132,3 +132,19 @@ def test_kmeans_rejects_zero_vectors(spark):
     df = _frame(spark, np.array([[0.0, 0.0], [1.0, 2.0]]), None)
     with pytest.raises(ValueError):
         km.fit(df, 1, "cosine", dim=2)
+
+
+def test_davies_bouldin_and_calinski_harabasz(spark, blobs):
+    x, g = blobs
+    df = _frame(spark, x, g)
+    db = ce.davies_bouldin(df, 3).first()["davies_bouldin"]
+    ch = ce.calinski_harabasz(df, 3).first()["calinski_harabasz"]
+    ks = sorted(set(g))
+    mu = np.array([x[g == c].mean(axis=0) for c in ks])
+    s = np.array([np.linalg.norm(x[g == c] - mu[i], axis=1).mean() for i, c in enumerate(ks)])
+    r = [max((s[i] + s[j]) / np.linalg.norm(mu[i] - mu[j]) for j in range(3) if j != i) for i in range(3)]
+    assert math.isclose(db, np.mean(r), rel_tol=1e-9)
+    m = x.mean(axis=0)
+    b = sum((g == c).sum() * ((mu[i] - m) ** 2).sum() for i, c in enumerate(ks))
+    w = sum(((x[g == c] - mu[i]) ** 2).sum() for i, c in enumerate(ks))
+    assert math.isclose(ch, (b / 2) / (w / (len(x) - 3)), rel_tol=1e-9)
