@@ -237,6 +237,21 @@ def parse_vector_text(text: Column, dim: int | None = PHRASE_DIM) -> Column:
     return F.when(fast_ok, fast).otherwise(_strict_parse(text, dim))
 
 
+def with_parsed_vector(df, text_col: str, out_col: str, dim: int | None = PHRASE_DIM):
+    """``df`` with ``out_col`` = ``parse_vector_text(text_col)``, the JSON read done once per row.
+
+    The fast JSON read is its own projection, so the checks that follow
+    reuse its result instead of parsing the text again for each check.
+    """
+    fast = "__fast_vec"
+    staged = df.withColumn(fast, F.from_json(F.col(text_col), "array<double>"))
+    f = F.col(fast)
+    ok = f.isNotNull() & _finite_all(f)
+    if dim is not None:
+        ok = ok & (F.size(f) == dim)
+    return staged.withColumn(out_col, F.when(ok, f).otherwise(_strict_parse(F.col(text_col), dim))).drop(fast)
+
+
 def vector_text_reason(text: Column, dim: int = PHRASE_DIM) -> Column:
     """Why a vector text is unusable: ``null``, ``length``, ``parse``; null when valid.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.vectors import PHRASE_DIM, is_all_zero, parse_vector_text, vector_text_reason
+from ..functions.vectors import PHRASE_DIM, is_all_zero, vector_text_reason, with_parsed_vector
 from .tables import read_table, require_columns
 
 PHRASE_VECTOR_COLUMNS = ["vec_id", "user", "frase", "label", "embedding"]
@@ -20,9 +20,8 @@ PHRASE_VECTOR_COLUMNS = ["vec_id", "user", "frase", "label", "embedding"]
 def parse_phrase_vectors(df: DataFrame, dim: int = PHRASE_DIM) -> DataFrame:
     """Check the required columns and parse ``embedding`` text; invalid rows get null."""
     require_columns(df, PHRASE_VECTOR_COLUMNS, "phrase vector table")
-    return df.select(
-        "vec_id", "user", "frase", "label", parse_vector_text(F.col("embedding"), dim).alias("embedding")
-    )
+    parsed = with_parsed_vector(df.select(*PHRASE_VECTOR_COLUMNS), "embedding", "__vec", dim)
+    return parsed.select("vec_id", "user", "frase", "label", F.col("__vec").alias("embedding"))
 
 
 def valid_phrase_vectors(df: DataFrame, dim: int = PHRASE_DIM, nonzero: bool = False) -> DataFrame:
