@@ -120,3 +120,41 @@ def test_pca_variance_and_laws(spark, sf_small):
     assert p.shape == (len(x), 50)
     assert np.allclose(p.mean(axis=0), 0, atol=1e-8)
     assert np.allclose(p.var(axis=0, ddof=1), eig[:50], rtol=1e-6, atol=1e-9)
+
+
+def _comb2(n):
+    return n * (n - 1) / 2
+
+
+def test_external_scores_and_composition(spark, sf_small, vectors):
+    nz = vectors[vectors["v"].map(lambda v: any(e != 0 for e in v)) & vectors["label"].notna()]
+    pred = {r["vec_id"]: r["cluster"] for r in clustering.kmeans_predict(spark, sf_small).collect()}
+    lab = nz["label"].to_numpy()
+    cl = nz["vec_id"].map(pred).to_numpy()
+    labels, clusters = sorted(set(lab)), sorted(set(cl))
+    m = np.array([[np.sum((lab == a) & (cl == b)) for b in clusters] for a in labels], dtype=float)
+    n = m.sum()
+    sum_ij, sum_a, sum_b = _comb2(m).sum(), _comb2(m.sum(1)).sum(), _comb2(m.sum(0)).sum()
+    pairs = _comb2(n)
+    rand = (pairs + 2 * sum_ij - sum_a - sum_b) / pairs
+    expected = sum_a * sum_b / pairs
+    ari = (sum_ij - expected) / ((sum_a + sum_b) / 2 - expected)
+    pa_, pb = m.sum(1) / n, m.sum(0) / n
+    nzm = m > 0
+    mi = np.sum(m[nzm] / n * np.log(n * m[nzm] / np.outer(m.sum(1), m.sum(0))[nzm]))
+    def h(p):
+        return -np.sum(p[p > 0] * np.log(p[p > 0]))
+
+    nmi = mi / ((h(pa_) + h(pb)) / 2)
+    got = clustering.external_scores(spark, sf_small).first()
+    assert math.isclose(got["rand"], rand, rel_tol=1e-9)
+    assert math.isclose(got["adjusted_rand"], ari, rel_tol=1e-9, abs_tol=1e-12)
+    assert math.isclose(got["nmi"], nmi, rel_tol=1e-9, abs_tol=1e-12)
+    comp = {r["cluster"]: r for r in clustering.cluster_composition(spark, sf_small).collect()}
+    for j, c in enumerate(clusters):
+        col = m[:, j]
+        top = min(range(len(labels)), key=lambda i: (-col[i], labels[i]))
+        assert comp[c]["size"] == col.sum()
+        assert comp[c]["dominant_label"] == labels[top]
+        assert math.isclose(comp[c]["purity"], col[top] / col.sum())
+        assert comp[c]["label_counts"] == {labels[i]: int(col[i]) for i in range(len(labels)) if col[i] > 0}
