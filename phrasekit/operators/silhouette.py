@@ -5,17 +5,22 @@ b = smallest mean distance to the members of another group,
 s = (b - a) / max(a, b); s = 0 in a singleton group and when a = b = 0.
 
 Cosine distance is linear in the unit vectors, so mean distances follow
-from per-group sums of unit vectors: one aggregation, then one projection
-per row, O(n k d) in total. Euclidean distance has no such form and uses
+from per-group sums of unit vectors: two batch-wise passes, O(n k d) in
+total. Euclidean distance has no such form and uses
 the tiled all-pairs sums of ``pairwise``.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.vectors import MAX_CONSTANT_NUMBERS, dot, unit, vector_sum
+from ..functions.vectors import MAX_CONSTANT_NUMBERS
+from .assign import vector_matrix
 from .pairwise import DEFAULT_BLOCK_ROWS, group_distance_sums
 
 
@@ -29,41 +34,93 @@ def _silhouette_from_ab(a, b, own_n):
     )
 
 
+def _unit_rows(x: np.ndarray) -> np.ndarray:
+    n = np.linalg.norm(x, axis=1, keepdims=True)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return x / n
+
+
 def cosine_silhouette_values(df: DataFrame, id_col: str, group_col: str, vec_col: str, dim: int) -> DataFrame:
-    """Per-row cosine silhouette: ``(id, group, a, b, s)`` by the closed form."""
-    unit_rows = df.select(
-        F.col(id_col).alias("id"),
-        F.col(group_col).alias("group"),
-        unit(F.col(vec_col), dim).alias("u"),
+    """Per-row cosine silhouette: ``(id, group, a, b, s)`` by the closed form.
+
+    With unit vectors u, the mean cosine distance from a row to a group G is
+    ``1 - u . S_G / |G|`` (own group: ``1 - (u . S_G - 1) / (|G| - 1)``),
+    S_G the group's sum of unit vectors. One pass sums unit vectors per
+    group (each task emits one partial per group, Arrow batches); a second
+    pass gives every row its k dot products with one matrix product. Work is
+    linear in the rows; only k x d numbers reach the driver.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    src = df.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).alias("group"),
+                    F.col(vec_col).cast("array<double>").alias("v"))
+    gtype = src.schema["group"].dataType
+    part_schema = T.StructType([T.StructField("group", gtype), T.StructField("n", T.LongType()),
+                                T.StructField("su", T.ArrayType(T.DoubleType()))])
+
+    def sums(batches):
+        acc: dict = {}
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            g = b.column(1).to_pylist()
+            u = _unit_rows(vector_matrix(b.column(2), dim))
+            codes, uniq = pd.factorize(pd.Series(g, dtype=object))
+            for j, key in enumerate(uniq):
+                rows = u[codes == j]
+                n, tot = acc.get(key, (0, np.zeros(dim)))
+                acc[key] = (n + len(rows), tot + rows.sum(axis=0))
+        keys = list(acc)
+        yield pa.RecordBatch.from_pydict(
+            {"group": keys, "n": [acc[k][0] for k in keys], "su": [acc[k][1].tolist() for k in keys]},
+            schema=_arrow_schema(part_schema))
+
+    rows = (
+        src.mapInArrow(sums, part_schema)
+        .groupBy("group")
+        .agg(F.sum("n").alias("n"), vector_to_array(Summarizer.sum(array_to_vector("su"))).alias("su"))
+        .collect()
     )
-    sums = unit_rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), vector_sum("u", dim).alias("s")).collect()
-    if len(sums) * dim > MAX_CONSTANT_NUMBERS:
+    if len(rows) * dim > MAX_CONSTANT_NUMBERS:
         raise ValueError("too many groups for the closed-form cosine silhouette")
-    groups = [r["group"] for r in sums]
-    counts = [int(r["n"]) for r in sums]
-    vecs = [list(map(float, r["s"])) for r in sums]
-    group_arr = F.array(*[F.lit(g) for g in groups])
-    count_arr = F.array(*[F.lit(c) for c in counts])
-    dots = F.array(*[dot(F.col("u"), v) for v in vecs])
-    own = (F.array_position(group_arr, F.col("group")) - 1).cast("int")
-    with_dots = unit_rows.select(
-        "id", "group", dots.alias("dots"), own.alias("own"), dot(F.col("u"), F.col("u"), dim).alias("uu")
-    )
-    own_n = F.element_at(count_arr, F.col("own") + 1)
-    a = F.lit(1.0) - (F.element_at(F.col("dots"), F.col("own") + 1) - F.col("uu")) / (own_n - 1)
-    # Smallest mean distance to another group; ``least`` skips the own group's null.
-    b = F.least(*[
-        F.when(F.col("own") == j, F.lit(None).cast("double")).otherwise(F.lit(1.0) - F.col("dots")[j] / F.lit(c))
-        for j, c in enumerate(counts)
-    ]) if len(groups) > 1 else F.lit(None).cast("double")
-    out = with_dots.select(
-        "id",
-        "group",
-        F.when(own_n > 1, a).alias("a"),
-        b.alias("b"),
-        own_n.alias("own_n"),
-    )
-    return out.select("id", "group", "a", "b", _silhouette_from_ab(F.col("a"), F.col("b"), F.col("own_n")).alias("s"))
+    keys = [r["group"] for r in rows]
+    counts = np.array([float(r["n"]) for r in rows])
+    total = np.array([r["su"] for r in rows], dtype=np.float64).reshape(len(rows), dim)
+    pos = {k: i for i, k in enumerate(keys)}
+    out_schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("group", gtype),
+                               T.StructField("a", T.DoubleType()), T.StructField("b", T.DoubleType()),
+                               T.StructField("s", T.DoubleType())])
+
+    def values(batches):
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            own = np.array([pos[g] for g in b.column(1).to_pylist()])
+            u = _unit_rows(vector_matrix(b.column(2), dim))
+            dots = u @ total.T
+            idx = np.arange(len(own))
+            own_n = counts[own]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                a = np.where(own_n > 1, 1.0 - (dots[idx, own] - 1.0) / (own_n - 1.0), np.nan)
+                mean_other = 1.0 - dots / counts[None, :]
+            mean_other[idx, own] = np.inf
+            b_val = mean_other.min(axis=1) if len(keys) > 1 else np.full(len(own), np.inf)
+            b_out = np.where(np.isinf(b_val), np.nan, b_val)
+            top = np.maximum(a, b_out)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                sv = np.where((own_n <= 1) | np.isnan(b_out) | (top == 0), 0.0, (b_out - a) / top)
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), b.column(1), pa.array(a, from_pandas=True), pa.array(b_out, from_pandas=True),
+                 pa.array(sv)], schema=_arrow_schema(out_schema))
+
+    return src.mapInArrow(values, out_schema)
+
+
+def _arrow_schema(schema: T.StructType) -> pa.Schema:
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    return to_arrow_schema(schema)
 
 
 def euclidean_silhouette_values(
