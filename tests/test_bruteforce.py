@@ -158,3 +158,30 @@ def test_external_scores_and_composition(spark, sf_small, vectors):
         assert comp[c]["dominant_label"] == labels[top]
         assert math.isclose(comp[c]["purity"], col[top] / col.sum())
         assert comp[c]["label_counts"] == {labels[i]: int(col[i]) for i in range(len(labels)) if col[i] > 0}
+
+
+def _py_dedup_key(frase):
+    import unicodedata
+
+    t = frase.lower()
+    for token in ("<url>", "<user>", "<subreddit>"):
+        t = t.replace(token, "")
+    t = "".join(c if (unicodedata.category(c)[0] in "LN" or c == "_" or c.isspace()) else " " for c in t)
+    return " ".join(t.split())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dedup_key_and_near_dedup(spark, folder):
+    from phrasekit.plans import vectors as vector_jobs
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    pe = _table(data_dir, "phrase_embeddings")
+    keys = {int(i): _py_dedup_key(f) for i, f in zip(pe["vec_id"], pe["frase"])}
+    got = {r["vec_id"]: r["dedup_key"] for r in vector_jobs.dedup_key(spark, data_dir).collect()}
+    assert got == keys
+    first, count = {}, {}
+    for i in sorted(keys):
+        count[keys[i]] = count.get(keys[i], 0) + 1
+        first.setdefault(keys[i], i)
+    out = {r["dedup_key"]: (r["vec_id"], r["dup_count"]) for r in vector_jobs.near_dedup(spark, data_dir).collect()}
+    assert out == {k: (first[k], count[k]) for k in first}
