@@ -185,3 +185,65 @@ def test_dedup_key_and_near_dedup(spark, folder):
         first.setdefault(keys[i], i)
     out = {r["dedup_key"]: (r["vec_id"], r["dup_count"]) for r in vector_jobs.near_dedup(spark, data_dir).collect()}
     assert out == {k: (first[k], count[k]) for k in first}
+
+
+def _nonzero(vectors):
+    return vectors[vectors["v"].map(lambda v: any(e != 0 for e in v))]
+
+
+def _assign_np(x, cents, metric):
+    c = np.asarray(cents)
+    if metric == "cosine":
+        d = 1 - (x @ c.T) / (np.linalg.norm(x, axis=1)[:, None] * np.linalg.norm(c, axis=1)[None, :])
+    else:
+        d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
+    return d.argmin(axis=1), d.min(axis=1)
+
+
+def test_kmeans_step_and_model_summary(spark, sf_small, vectors):
+    from phrasekit.plans import kmeans as kmeans_jobs
+
+    nz = _nonzero(vectors)
+    x = np.array(nz["v"].tolist())
+    model = clustering.model_of(spark, sf_small, 1)
+    a, _ = _assign_np(x, model.centroids, model.metric)
+    step = {r["cluster"]: r for r in kmeans_jobs.kmeans_step(spark, sf_small).collect()}
+    assert sum(r["size"] for r in step.values()) == len(x)
+    for c in range(model.k):
+        assert step[c]["size"] == (a == c).sum()
+        if (a == c).sum():
+            mu = x[a == c].mean(axis=0)
+            if model.metric == "cosine":
+                mu = mu / np.linalg.norm(mu)
+            assert np.allclose(step[c]["new_centroid"], mu, atol=1e-9)
+            assert math.isclose(step[c]["shift"], np.linalg.norm(mu - np.array(model.centroids[c])), abs_tol=1e-9)
+    summary = {r["model_id"]: r for r in clustering.model_summary(spark, sf_small).collect()}
+    models = _table(sf_small, "cluster_models")
+    assert set(summary) == set(models["model_id"])
+    for mid, cents, metric in zip(models["model_id"], models["centroids"], models["distance_metric"]):
+        cents = [list(c) for c in cents]
+        lab, dist = _assign_np(x, cents, metric or "cosine")
+        row = summary[mid]
+        sizes = np.bincount(lab, minlength=len(cents))
+        assert row["assigned_rows"] == len(x)
+        assert row["used_clusters"] == (sizes > 0).sum()
+        assert math.isclose(row["largest_share"], sizes.max() / len(x))
+        assert math.isclose(row["current_inertia"], dist.sum(), rel_tol=1e-9)
+
+
+def test_knn_approx_recall_and_neighbours(spark, sf_small):
+    exact = {}
+    for r in neighbors.knn_cosine(spark, sf_small).collect():
+        exact.setdefault(r["query_id"], set()).add(r["vec_id"])
+    approx = {}
+    for r in neighbors.knn_approx(spark, sf_small).collect():
+        approx.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert set(approx) == set(exact)
+    for ids in approx.values():
+        assert len(ids) == len(set(ids))
+    recall = np.mean([len(exact[q] & set(approx[q])) / len(exact[q]) for q in exact])
+    assert recall >= 0.9
+    placed = {r["query_id"]: r for r in neighbors.predict_with_neighbors(spark, sf_small).collect()}
+    assert set(placed) == set(exact)
+    for q, r in placed.items():
+        assert [n["vec_id"] for n in r["neighbors"]] and {n["vec_id"] for n in r["neighbors"]} == exact[q]
