@@ -90,3 +90,59 @@ def require_columns(df: DataFrame, required: list[str], what: str = "input") ->
         raise ValueError(
             f"{what} lacks required column(s) {', '.join(missing)}; available: {', '.join(df.columns)}"
         )
+
+
+# CSV dialect of exported tables: header, doubled quotes, white space kept,
+# timestamps with microseconds and offset, empty text quoted (unquoted empty = null).
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "emptyValue": '""',
+}
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a project table exported as CSV, with its declared schema.
+
+    Text fields may hold quotes and newlines: quoted fields with doubled
+    quotes are read with ``multiLine``. Such files cannot be split, so
+    convert them once to Parquet (``write_parquet``) before heavy work.
+    Array columns are expected as JSON text and parsed.
+    """
+    schema = SCHEMAS[name]
+    as_text = T.StructType([
+        T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.ArrayType) else f.dataType)
+        for f in schema.fields
+    ])
+    df = spark.read.schema(as_text).options(**CSV_OPTIONS).option("multiLine", True).csv(path)
+    from pyspark.sql import functions as F
+
+    return df.select(*[
+        F.from_json(F.col(f.name), f.dataType).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
+        for f in schema.fields
+    ])
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write a table as CSV with a header; array columns become JSON text.
+
+    Quotes inside text are doubled, so text with quotes and newlines reads
+    back unchanged with ``read_csv_table``. An empty table still writes its
+    header.
+    """
+    from pyspark.sql import functions as F
+
+    out = df.select(*[
+        F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Write a table as Parquet (the schema is written even when the table is empty)."""
+    df.write.mode("overwrite").parquet(path)

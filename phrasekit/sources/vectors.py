@@ -42,6 +42,24 @@ def clusterable_vectors(df: DataFrame, dim: int = PHRASE_DIM) -> DataFrame:
     return valid_phrase_vectors(df, dim, nonzero=True)
 
 
+def load_labelled_vectors(df: DataFrame, dim: int = PHRASE_DIM, null_label: str | None = None) -> DataFrame:
+    """Strict loader for training: every vector must parse, or the job fails.
+
+    Checks the required columns, parses each vector and raises
+    ``ValueError`` naming the first bad row instead of dropping it; labels
+    are cast to text, and ``null_label`` (for example ``'nan'``) replaces
+    missing labels when given.
+    """
+    parsed = parse_phrase_vectors(df, dim)
+    bad = parsed.where(F.col("embedding").isNull()).select("vec_id").limit(1).collect()
+    if bad:
+        raise ValueError(f"vector of row vec_id={bad[0]['vec_id']} is not {dim} finite numbers")
+    label = F.col("label").cast("string")
+    if null_label is not None:
+        label = F.coalesce(label, F.lit(null_label))
+    return parsed.withColumn("label", label)
+
+
 def rejected_phrase_vectors(df: DataFrame, dim: int = PHRASE_DIM) -> DataFrame:
     """Rows whose embedding text cannot be used, with ``reason`` null/length/parse."""
     require_columns(df, PHRASE_VECTOR_COLUMNS, "phrase vector table")
