@@ -148,3 +148,16 @@ def test_davies_bouldin_and_calinski_harabasz(spark, blobs):
     b = sum((g == c).sum() * ((mu[i] - m) ** 2).sum() for i, c in enumerate(ks))
     w = sum(((x[g == c] - mu[i]) ** 2).sum() for i, c in enumerate(ks))
     assert math.isclose(ch, (b / 2) / (w / (len(x) - 3)), rel_tol=1e-9)
+
+
+def test_fit_labels_are_from_the_last_assignment(spark, blobs):
+    x, _ = blobs
+    df = _frame(spark, x, None)
+    init = [x[1].tolist(), x[20].tolist(), x[40].tolist()]
+    res = km.fit(df, 3, "euclidean", max_iter=1, dim=3, init=init)
+    before = {r["vec_id"]: r["cluster"] for r in km.fit_labels(df, res).collect()}
+    after = {r["vec_id"]: r["cluster"] for r in km.predict_labels(df, res).collect()}
+    c = np.array(init)
+    want = np.argmin(((x[:, None, :] - c[None, :, :]) ** 2).sum(-1), axis=1)
+    assert [before[i] for i in range(len(x))] == want.tolist()
+    assert sorted(after) == sorted(before)
