@@ -54,11 +54,13 @@ def assign(
 ) -> DataFrame:
     """Add the nearest centroid's 0-based index (lowest on ties) and its distance.
 
-    ``vec_col`` holds non-null vectors of the model's dimension.
+    ``vec_col`` holds non-null vectors of the model's dimension. Existing
+    columns named ``cluster_col`` or ``distance_col`` are replaced.
     """
     cents = np.asarray(model.centroids, dtype=np.float64)
     dim, metric = cents.shape[1], model.distance
-    src = df.withColumn(vec_col, F.col(vec_col).cast("array<double>"))
+    replaced = [c for c in (cluster_col, distance_col) if c and c != vec_col]
+    src = df.drop(*replaced).withColumn(vec_col, F.col(vec_col).cast("array<double>"))
     pos = _vector_index(src.schema, vec_col)
     fields = list(src.schema.fields) + [T.StructField(cluster_col, T.IntegerType())]
     if distance_col:
