@@ -19,11 +19,12 @@ which uses the tiled pair sums.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.vectors import cosine_distance, dot, euclidean, sq_euclidean, unit, vector_mean, vector_sum
+from ..functions.vectors import cosine_distance, euclidean, vector_mean
 from .pairwise import group_distance_sums
 
 NAN = float("nan")
@@ -65,14 +66,12 @@ def cohesion(assigned: DataFrame, metric: str, dim: int, cluster_col: str = "clu
              id_col: str = "vec_id") -> DataFrame:
     """One row ``cohesion``; ``metric`` is cosine (1 - cos) or euclidean."""
     if metric == "cosine":
-        unit_rows = assigned.select(cluster_col, unit(F.col(vec_col), dim).alias("u"))
-        per = unit_rows.groupBy(cluster_col).agg(
-            F.count(F.lit(1)).alias("n"),
-            vector_sum("u", dim).alias("s"),
-            F.sum(dot(F.col("u"), F.col("u"), dim)).alias("uu"),
-        )
-        pair_mean = F.lit(1.0) - (dot(F.col("s"), F.col("s"), dim) - F.col("uu")) / (F.col("n") * (F.col("n") - 1))
-        per = per.select(F.when(F.col("n") > 1, pair_mean).otherwise(F.lit(0.0)).alias("c"))
+        # Mean pair distance from the unit-vector sum S: 1 - (|S|^2 - n) / (n (n - 1)).
+        st = group_spreads(assigned, dim, cluster_col, vec_col)
+        per_cluster = [0.0 if v["n"] <= 1 else 1.0 - (float(v["su"] @ v["su"]) - v["n"]) / (v["n"] * (v["n"] - 1))
+                       for v in st.values()]
+        value = float(np.mean(per_cluster)) if len(per_cluster) >= 2 else NAN
+        return _one(assigned, "cohesion", value)
     elif metric == "euclidean":
         sums = group_distance_sums(assigned, id_col, cluster_col, vec_col, "euclidean", same_group_only=True)
         sizes = assigned.groupBy(F.col(cluster_col).cast("string").alias("group")).agg(F.count(F.lit(1)).alias("n"))
@@ -107,17 +106,12 @@ def separability(assigned: DataFrame, metric: str, dim: int, cluster_col: str =
 def sse_within(assigned: DataFrame, metric: str, dim: int, cluster_col: str = "cluster",
                vec_col: str = "embedding") -> DataFrame:
     """One row ``sse`` around the members' plain means; NaN with at most one cluster."""
-    means = cluster_means(assigned, dim, cluster_col, vec_col)
-    joined = _with_own_mean(assigned, means, cluster_col)
-    if metric == "cosine":
-        term = F.pow(cosine_distance(F.col(vec_col), F.col("mean"), dim), 2)
-    elif metric == "euclidean":
-        term = sq_euclidean(F.col(vec_col), F.col("mean"), dim)
-    else:
+    if metric not in ("cosine", "euclidean"):
         raise ValueError(f"unknown metric {metric!r}")
-    return joined.agg(F.sum(term).alias("sse"), F.countDistinct(cluster_col).alias("k")).select(
-        F.when(F.col("k") >= 2, F.col("sse")).otherwise(F.lit(NAN)).alias("sse")
-    )
+    st = group_spreads(assigned, dim, cluster_col, vec_col)
+    field = "scc" if metric == "cosine" else "sdd"
+    value = float(sum(v[field] for v in st.values())) if len(st) >= 2 else NAN
+    return _one(assigned, "sse", value)
 
 
 def composite_index(cohesion_df: DataFrame, separability_df: DataFrame, alpha: float = 0.6) -> DataFrame:
@@ -130,61 +124,87 @@ def composite_index(cohesion_df: DataFrame, separability_df: DataFrame, alpha: f
     )
 
 
-_MOMENT_ARROW = pa.schema([("c", pa.int64()), ("n", pa.int64()), ("sx", pa.list_(pa.float64())),
-                           ("sd", pa.float64()), ("sdd", pa.float64())])
-
-
-def _moments_task(dim: int, means: dict | None):
-    """Per task and cluster: count, vector sum and, given the means, sums of |x - mu| and |x - mu|^2."""
+def _moments_task(dim: int, means: dict | None, out_schema: pa.Schema):
+    """Per task and group: count, sum of x, sum of x/|x| and, given the means,
+    sums of |x - mu|, |x - mu|^2 and (1 - cos(x, mu))^2."""
 
     def run(batches):
         acc: dict = {}
         for b in batches:
             if b.num_rows == 0:
                 continue
-            c = b.column(0).to_numpy(zero_copy_only=False)
+            groups = b.column(0).to_pylist()
             flat = np.asarray(b.column(1).flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
             x = flat.reshape(b.num_rows, dim)
-            for g in np.unique(c):
-                rows = x[c == g]
-                n, sx, sd, sdd = acc.get(int(g), (0, np.zeros(dim), 0.0, 0.0))
+            codes, uniq = pd.factorize(pd.Series(groups, dtype=object))
+            for j, g in enumerate(uniq):
+                rows = x[codes == j]
+                xx = np.sqrt(np.einsum("ij,ij->i", rows, rows))
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    u = np.where(xx[:, None] > 0, rows / xx[:, None], 0.0)
+                n, sx, su, sd, sdd, scc = acc.get(g, (0, np.zeros(dim), np.zeros(dim), 0.0, 0.0, 0.0))
                 if means is not None:
-                    diff = rows - means[int(g)]
+                    mu = means[g]
+                    diff = rows - mu
                     dd = np.einsum("ij,ij->i", diff, diff)
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        cos_d = 1.0 - (rows @ mu) / (xx * np.linalg.norm(mu))
                     sd += float(np.sqrt(dd).sum())
                     sdd += float(dd.sum())
-                acc[int(g)] = (n + len(rows), sx + rows.sum(axis=0), sd, sdd)
-        keys = sorted(acc)
+                    scc += float((cos_d ** 2).sum())
+                acc[g] = (n + len(rows), sx + rows.sum(axis=0), su + u.sum(axis=0), sd, sdd, scc)
+        keys = list(acc)
+        cols = list(zip(*[acc[g] for g in keys])) if keys else [[] for _ in range(6)]
         yield pa.RecordBatch.from_pydict(
-            {"c": keys, "n": [acc[g][0] for g in keys], "sx": [acc[g][1].tolist() for g in keys],
-             "sd": [acc[g][2] for g in keys], "sdd": [acc[g][3] for g in keys]}, schema=_MOMENT_ARROW)
+            {"g": keys, "n": list(cols[0]), "sx": [v.tolist() for v in cols[1]], "su": [v.tolist() for v in cols[2]],
+             "sd": list(cols[3]), "sdd": list(cols[4]), "scc": list(cols[5])}, schema=out_schema)
 
     return run
 
 
-def cluster_spreads(assigned: DataFrame, dim: int, cluster_col: str = "cluster", vec_col: str = "embedding") -> dict:
-    """Per non-empty cluster: ``(n, mean, sum |x - mean|, sum |x - mean|^2)`` on the driver.
+def group_spreads(df: DataFrame, dim: int, group_col: str = "cluster", vec_col: str = "embedding") -> dict:
+    """Per non-empty group on the driver: ``n``, ``mean``, ``su`` (sum of unit vectors) and the sums
+    ``sd`` = |x - mean|, ``sdd`` = |x - mean|^2, ``scc`` = (1 - cos(x, mean))^2.
 
-    Two passes over the rows, each emitting one partial row per cluster and
-    task (Arrow batches, vectorised); only k summaries reach the driver.
+    Two passes over the rows, each emitting one partial row per group and
+    task (Arrow batches, vectorised); only the per-group summaries (groups
+    x d numbers, size-checked) reach the driver.
     """
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
+    from pyspark.sql import types as T
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    from ..functions.vectors import MAX_CONSTANT_NUMBERS
 
-    src = assigned.select(F.col(cluster_col).cast("long"), F.col(vec_col).cast("array<double>"))
-    schema = "c bigint, n bigint, sx array<double>, sd double, sdd double"
+    src = df.select(F.col(group_col).alias("g"), F.col(vec_col).cast("array<double>").alias("v"))
+    vec = T.ArrayType(T.DoubleType())
+    schema = T.StructType([T.StructField("g", src.schema["g"].dataType), T.StructField("n", T.LongType()),
+                           T.StructField("sx", vec), T.StructField("su", vec), T.StructField("sd", T.DoubleType()),
+                           T.StructField("sdd", T.DoubleType()), T.StructField("scc", T.DoubleType())])
+    arrow_schema = to_arrow_schema(schema)
 
     def combine(means):
-        parts = src.mapInArrow(_moments_task(dim, means), schema)
-        rows = parts.groupBy("c").agg(
+        parts = src.mapInArrow(_moments_task(dim, means, arrow_schema), schema)
+        rows = parts.groupBy("g").agg(
             F.sum("n").alias("n"), vector_to_array(Summarizer.sum(array_to_vector("sx"))).alias("sx"),
-            F.sum("sd").alias("sd"), F.sum("sdd").alias("sdd")).collect()
-        return {int(r["c"]): r for r in rows}
+            vector_to_array(Summarizer.sum(array_to_vector("su"))).alias("su"),
+            F.sum("sd").alias("sd"), F.sum("sdd").alias("sdd"), F.sum("scc").alias("scc")).collect()
+        if len(rows) * dim > MAX_CONSTANT_NUMBERS:
+            raise ValueError(f"{len(rows)} groups are too many to summarise on the driver")
+        return {r["g"]: r for r in rows}
 
     first = combine(None)
     means = {g: np.asarray(r["sx"], dtype=np.float64) / r["n"] for g, r in first.items()}
     second = combine(means)
-    return {g: (int(r["n"]), means[g], float(r["sd"]), float(r["sdd"])) for g, r in second.items()}
+    return {g: {"n": int(r["n"]), "mean": means[g], "su": np.asarray(r["su"], dtype=np.float64),
+                "sd": float(r["sd"]), "sdd": float(r["sdd"]), "scc": float(r["scc"])} for g, r in second.items()}
+
+
+def cluster_spreads(assigned: DataFrame, dim: int, cluster_col: str = "cluster", vec_col: str = "embedding") -> dict:
+    """``(n, mean, sum |x - mean|, sum |x - mean|^2)`` per non-empty cluster (see ``group_spreads``)."""
+    st = group_spreads(assigned, dim, cluster_col, vec_col)
+    return {g: (v["n"], v["mean"], v["sd"], v["sdd"]) for g, v in st.items()}
 
 
 def _one(assigned: DataFrame, name: str, value: float) -> DataFrame:
