@@ -67,7 +67,7 @@ def cohesion(assigned: DataFrame, metric: str, dim: int, cluster_col: str = "clu
     """One row ``cohesion``; ``metric`` is cosine (1 - cos) or euclidean."""
     if metric == "cosine":
         # Mean pair distance from the unit-vector sum S: 1 - (|S|^2 - n) / (n (n - 1)).
-        st = group_spreads(assigned, dim, cluster_col, vec_col)
+        st = group_spreads(assigned, dim, cluster_col, vec_col, spreads=False)
         per_cluster = [0.0 if v["n"] <= 1 else 1.0 - (float(v["su"] @ v["su"]) - v["n"]) / (v["n"] * (v["n"] - 1))
                        for v in st.values()]
         value = float(np.mean(per_cluster)) if len(per_cluster) >= 2 else NAN
@@ -162,13 +162,15 @@ def _moments_task(dim: int, means: dict | None, out_schema: pa.Schema):
     return run
 
 
-def group_spreads(df: DataFrame, dim: int, group_col: str = "cluster", vec_col: str = "embedding") -> dict:
+def group_spreads(df: DataFrame, dim: int, group_col: str = "cluster", vec_col: str = "embedding",
+                  spreads: bool = True) -> dict:
     """Per non-empty group on the driver: ``n``, ``mean``, ``su`` (sum of unit vectors) and the sums
     ``sd`` = |x - mean|, ``sdd`` = |x - mean|^2, ``scc`` = (1 - cos(x, mean))^2.
 
     Two passes over the rows, each emitting one partial row per group and
     task (Arrow batches, vectorised); only the per-group summaries (groups
-    x d numbers, size-checked) reach the driver.
+    x d numbers, size-checked) reach the driver. With ``spreads`` False only
+    the first pass runs and the three distance sums are 0.
     """
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
@@ -196,7 +198,7 @@ def group_spreads(df: DataFrame, dim: int, group_col: str = "cluster", vec_col:
 
     first = combine(None)
     means = {g: np.asarray(r["sx"], dtype=np.float64) / r["n"] for g, r in first.items()}
-    second = combine(means)
+    second = combine(means) if spreads else first
     return {g: {"n": int(r["n"]), "mean": means[g], "su": np.asarray(r["su"], dtype=np.float64),
                 "sd": float(r["sd"]), "sdd": float(r["sdd"]), "scc": float(r["scc"])} for g, r in second.items()}
 
