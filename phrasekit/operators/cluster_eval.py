@@ -251,55 +251,56 @@ def contingency(assigned: DataFrame, label_col: str = "label", cluster_col: str
     return assigned.groupBy(label_col, cluster_col).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _comb2(c: Column) -> Column:
-    return c.cast("double") * (c.cast("double") - 1) / 2
+def external_scores(cont: DataFrame, label_col: str = "label", cluster_col: str = "cluster") -> DataFrame:
+    """One row: rand, adjusted_rand, nmi from contingency counts.
 
+    The contingency table has one row per present (label, cluster) pair, so
+    it is bounded by labels x clusters, not by the data; it is read back once
+    (size-checked) and the three closed forms are evaluated on it.
+    """
+    from ..functions.vectors import MAX_CONSTANT_NUMBERS
 
-def external_scores(cont: DataFrame, label_col: str = "label", cluster_col: str = "cluster") -> DataFrame:
-    """One row: rand, adjusted_rand, nmi from contingency counts."""
-    cells = cont.agg(
-        F.sum(_comb2(F.col("n"))).alias("sum_ij"),
-        F.sum("n").alias("n"),
-    )
-    rows = cont.groupBy(label_col).agg(F.sum("n").alias("a")).agg(
-        F.sum(_comb2(F.col("a"))).alias("sum_a"), F.count(F.lit(1)).alias("n_labels")
-    )
-    cols = cont.groupBy(cluster_col).agg(F.sum("n").alias("b")).agg(
-        F.sum(_comb2(F.col("b"))).alias("sum_b"), F.count(F.lit(1)).alias("n_clusters")
-    )
-    # Mutual information and entropies.
-    tot = cont.agg(F.sum("n").cast("double")).scalar()
-    a_marg = cont.groupBy(label_col).agg(F.sum("n").alias("a"))
-    b_marg = cont.groupBy(cluster_col).agg(F.sum("n").alias("b"))
-    mi_terms = cont.join(a_marg, label_col).join(b_marg, cluster_col)
-    mi = mi_terms.agg(
-        F.sum((F.col("n") / tot) * F.log(tot * F.col("n") / (F.col("a").cast("double") * F.col("b")))).alias("mi")
-    )
-    h_a = a_marg.agg(F.sum(-(F.col("a") / tot) * F.log(F.col("a") / tot)).alias("h_a"))
-    h_b = b_marg.agg(F.sum(-(F.col("b") / tot) * F.log(F.col("b") / tot)).alias("h_b"))
-    one = cells.select(
-        "*",
-        rows.select("sum_a").scalar().alias("sum_a"),
-        cols.select("sum_b").scalar().alias("sum_b"),
-        mi.scalar().alias("mi"),
-        h_a.scalar().alias("h_a"),
-        h_b.scalar().alias("h_b"),
-    )
-    n = F.col("n").cast("double")
-    pairs = n * (n - 1) / 2
-    sum_ij, sum_a, sum_b = F.col("sum_ij"), F.col("sum_a"), F.col("sum_b")
-    rand = F.when(pairs == 0, F.lit(1.0)).otherwise((pairs + 2 * sum_ij - sum_a - sum_b) / pairs)
-    expected = F.when(pairs == 0, F.lit(0.0)).otherwise(sum_a * sum_b / pairs)
-    max_index = (sum_a + sum_b) / 2
-    denom = max_index - expected
-    ari = F.when(denom == 0, F.lit(1.0)).otherwise((sum_ij - expected) / denom)
-    mean_h = (F.col("h_a") + F.col("h_b")) / 2
-    nmi = (
-        F.when((F.col("h_a") == 0) & (F.col("h_b") == 0), F.lit(1.0))
-        .when(mean_h <= 0, F.lit(0.0))
-        .otherwise(F.greatest(F.col("mi"), F.lit(0.0)) / mean_h)
-    )
-    return one.select(rand.alias("rand"), ari.alias("adjusted_rand"), nmi.alias("nmi"))
+    rows = cont.select(F.col(label_col).alias("a"), F.col(cluster_col).alias("b"), "n").limit(
+        MAX_CONSTANT_NUMBERS + 1).collect()
+    if len(rows) > MAX_CONSTANT_NUMBERS:
+        raise ValueError("contingency table too large for pair-counting scores")
+    values = pair_scores([(r["a"], r["b"], int(r["n"])) for r in rows])
+    return cont.sparkSession.createDataFrame([values], "rand double, adjusted_rand double, nmi double")
+
+
+def pair_scores(cells: list[tuple]) -> tuple:
+    """Rand, adjusted Rand (Hubert & Arabie 1985) and NMI (arithmetic mean of entropies) of ``(a, b, n)`` cells."""
+    if not cells:
+        return (NAN, NAN, NAN)
+    a_keys = {a: i for i, a in enumerate(sorted({c[0] for c in cells}, key=repr))}
+    b_keys = {b: i for i, b in enumerate(sorted({c[1] for c in cells}, key=repr))}
+    m = np.zeros((len(a_keys), len(b_keys)))
+    for a, b, n in cells:
+        m[a_keys[a], b_keys[b]] += n
+    n = m.sum()
+
+    def comb2(x):
+        return x * (x - 1) / 2
+
+    sum_ij, sum_a, sum_b = comb2(m).sum(), comb2(m.sum(1)).sum(), comb2(m.sum(0)).sum()
+    pairs = comb2(n)
+    rand = 1.0 if pairs == 0 else (pairs + 2 * sum_ij - sum_a - sum_b) / pairs
+    expected = 0.0 if pairs == 0 else sum_a * sum_b / pairs
+    denom = (sum_a + sum_b) / 2 - expected
+    ari = 1.0 if denom == 0 else (sum_ij - expected) / denom
+    pa_, pb = m.sum(1) / n, m.sum(0) / n
+    h_a = -float(np.sum(pa_[pa_ > 0] * np.log(pa_[pa_ > 0])))
+    h_b = -float(np.sum(pb[pb > 0] * np.log(pb[pb > 0])))
+    nz = m > 0
+    mi = float(np.sum(m[nz] / n * np.log(n * m[nz] / np.outer(m.sum(1), m.sum(0))[nz])))
+    mean_h = (h_a + h_b) / 2
+    if h_a == 0 and h_b == 0:
+        nmi = 1.0
+    elif mean_h <= 0:
+        nmi = 0.0
+    else:
+        nmi = max(mi, 0.0) / mean_h
+    return (float(rand), float(ari), float(nmi))
 
 
 def composition(cont: DataFrame, label_col: str = "label", cluster_col: str = "cluster") -> DataFrame:
