@@ -49,6 +49,9 @@ def test_train_and_save_reloads_same_model(spark, tiny):
     assert res["reload_same"]
     model = read_model_json(spark, f"{out}/model")
     assert model.k == res["model"].k and 5 <= model.k <= 14
+    assert model.metric == "cosine" and 1 <= model.n_iter <= 100 and model.inertia >= 0
+    for c in model.centroids:
+        assert len(c) == 50 and abs(sum(x * x for x in c) - 1.0) < 1e-9
     assert len({r["query_id"] for r in res["neighbours"]}) == 3
     sweep = spark.read.option("header", True).csv(f"{out}/k_sweep")
     assert sweep.count() == 10
