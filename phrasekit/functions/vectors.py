@@ -28,6 +28,8 @@ MAX_CONSTANT_NUMBERS = 2_000_000
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # A bracketed, comma-separated list of at least one number.
 NUMBER_LIST_PATTERN = rf"^\s*\[\s*{NUMBER_PATTERN}(?:\s*,\s*{NUMBER_PATTERN})*\s*\]\s*$"
+# One pair of brackets around the whole text, white space aside.
+BRACKETED_PATTERN = r"^\s*\[[^\[\]]*\]\s*$"
 # An empty bracketed list.
 EMPTY_LIST_PATTERN = r"^\s*\[\s*\]\s*$"
 
@@ -110,10 +112,6 @@ def l2_normalize(a: Column, floor: float = 1e-12, dim: int | None = None) -> Col
     return _divide_by_norm(a, floor)
 
 
-def add(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x + y)
-
-
 def sub(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: x - y)
 
@@ -200,11 +198,6 @@ def vector_mean(col: str, dim: int) -> Column:
     return F.array(*[F.avg(F.col(col)[i]) for i in range(dim)])
 
 
-def vector_sum(col: str, dim: int) -> Column:
-    """Aggregate: element-wise sum of a fixed-length vector column."""
-    return F.array(*[F.sum(F.col(col)[i]) for i in range(dim)])
-
-
 def _finite_all(values: Column) -> Column:
     return F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
 
@@ -226,12 +219,13 @@ def parse_vector_text(text: Column, dim: int | None = PHRASE_DIM) -> Column:
     elements. Each element is parsed to the nearest double.
 
     The common case is read by the JSON reader (a list of plain numbers is
-    valid JSON); only texts it rejects, or whose elements are not all
+    valid JSON), which ignores what follows the list, so the brackets are
+    checked apart; only texts it rejects, or whose elements are not all
     finite, go through the stricter pattern check, which also accepts forms
     such as ``.5`` or ``+1`` that JSON does not.
     """
     fast = F.from_json(text, "array<double>")
-    fast_ok = fast.isNotNull() & _finite_all(fast)
+    fast_ok = fast.isNotNull() & _finite_all(fast) & text.rlike(BRACKETED_PATTERN)
     if dim is not None:
         fast_ok = fast_ok & (F.size(fast) == dim)
     return F.when(fast_ok, fast).otherwise(_strict_parse(text, dim))
@@ -246,7 +240,7 @@ def with_parsed_vector(df, text_col: str, out_col: str, dim: int | None = PHRASE
     fast = "__fast_vec"
     staged = df.withColumn(fast, F.from_json(F.col(text_col), "array<double>"))
     f = F.col(fast)
-    ok = f.isNotNull() & _finite_all(f)
+    ok = f.isNotNull() & _finite_all(f) & F.col(text_col).rlike(BRACKETED_PATTERN)
     if dim is not None:
         ok = ok & (F.size(f) == dim)
     return staged.withColumn(out_col, F.when(ok, f).otherwise(_strict_parse(F.col(text_col), dim))).drop(fast)

@@ -35,11 +35,6 @@ def cluster_means(assigned: DataFrame, dim: int, cluster_col: str = "cluster", v
     return assigned.groupBy(cluster_col).agg(F.count(F.lit(1)).alias("n"), vector_mean(vec_col, dim).alias("mean"))
 
 
-def _with_own_mean(assigned: DataFrame, means: DataFrame, cluster_col: str) -> DataFrame:
-    # One row per cluster: bounded by the model's k, so it is broadcast.
-    return assigned.join(F.broadcast(means.select(cluster_col, F.col("n").alias("cluster_n"), "mean")), cluster_col)
-
-
 def _fold_clusters(stats: DataFrame, fields: list[str]) -> DataFrame:
     """Collapse the k per-cluster rows into one row holding a k-element array."""
     return stats.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("cl"))

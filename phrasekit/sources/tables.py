@@ -77,9 +77,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one project table from ``data_dir`` with its declared schema."""
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    """Read one project table from ``data_dir`` with its declared schema.
+
+    A declared column that the files lack would read as nulls, so the files'
+    own columns are checked first: ``ValueError`` names those missing.
+    """
+    schema, path = SCHEMAS[name], table_path(data_dir, name)
+    require_columns(spark.read.parquet(path), schema.names, f"table {name}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def require_columns(df: DataFrame, required: list[str], what: str = "input") -> None:

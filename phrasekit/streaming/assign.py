@@ -24,22 +24,24 @@ from ..functions.vectors import PHRASE_DIM, is_all_zero, parse_vector_text, vect
 from ..operators.assign import assign
 from ..session import new_work_path
 from ..sources.models import ClusterModel, load_model
-from ..sources.tables import QUERY_PHRASES_SCHEMA
+from ..sources.tables import QUERY_PHRASES_SCHEMA, table_path
 
 ASSIGN_SCHEMA = "query_id bigint, cluster int, distance double, arrived_at timestamp"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Files of table ``name`` in ``data_dir`` read as a stream, with the declared schema.
+    """Table ``name`` of ``data_dir`` read as a stream, with the declared schema.
 
-    New files named like the table (``name.parquet``, ``name-*.parquet`` or
-    files inside a ``name.parquet`` folder) are picked up as they appear.
+    The table is one Parquet file or a folder of them, whatever their names; files that appear in the folder later are
+    picked up as they arrive.
     """
+    path = table_path(data_dir, name)
+    # A stream's plain path must be a folder; as a pattern that only this name fits, it may be a file as well.
+    pattern = f"{path[:-1]}[{path[-1]}]"
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(data_dir)
+        .parquet(pattern)
     )
 
 

@@ -5,8 +5,8 @@ phrases exactly as the batch job does. The first arrival of every
 near-duplicate key wins: inside a micro-batch the phrase that arrived first
 (``ingested_at``, then record, post and sentence order) is kept, and a key
 already present in the table from an earlier micro-batch is not written
-again. Re-delivered records (same ``rec_id``) are dropped against the
-records seen before.
+again. Re-delivered records (same ``rec_id``) are dropped by the stream's own
+state, however late they come.
 
 Every micro-batch writes its rows into its own ``batch_id=N`` folder with
 overwrite, and reads only the folders of earlier batches, so a micro-batch
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..plans.text import keep_first_per_key, phrases_of_records
-from ..session import new_work_path
+from ..session import new_work_path, path_exists
 from ..sources.tables import USER_POSTS_SCHEMA
 from .assign import table_stream
 
@@ -32,33 +32,28 @@ PHRASE_SCHEMA = (
 )
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, columns: list[str]) -> DataFrame | None:
-    try:
-        prior = spark.read.schema(PHRASE_SCHEMA).parquet(path)
-    except Exception:  # the table has no batch yet
+def _earlier_keys(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """Keys written by micro-batches before this one; None before the first."""
+    if batch_id == 0 or not path_exists(spark, table):
         return None
-    return prior.where(F.col("batch_id") < batch_id).select(*columns)
+    return spark.read.schema(PHRASE_SCHEMA).parquet(table).where(F.col("batch_id") < batch_id).select("dedup_key")
 
 
 def phrase_batch_writer(out_dir: str, min_chars: int = tx.MIN_CHARS):
-    """The ``foreachBatch`` function that appends one micro-batch of phrases."""
+    """The ``foreachBatch`` function that appends one micro-batch of phrases of new records."""
     table = os.path.join(out_dir, "phrases")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        records = batch.dropDuplicates(["rec_id"])
-        seen = _earlier(spark, table, batch_id, ["rec_id"])
-        if seen is not None:
-            records = records.join(seen.distinct(), "rec_id", "left_anti")
-        phrases = phrases_of_records(records, min_chars).join(
-            records.select("rec_id", "ingested_at"), "rec_id")
+    def write(records: DataFrame, batch_id: int) -> None:
+        records = records.persist()  # the stream's state is read once for both uses
+        phrases = phrases_of_records(records, min_chars).join(records.select("rec_id", "ingested_at"), "rec_id")
         first = keep_first_per_key(phrases, ["ingested_at", "rec_id", "post_pos", "sent_pos"],
                                    ["user", "frase", "label"]).drop("dup_count")
-        keys = _earlier(spark, table, batch_id, ["dedup_key"])
+        keys = _earlier_keys(records.sparkSession, table, batch_id)
         if keys is not None:
-            first = first.join(keys.distinct(), "dedup_key", "left_anti")
+            first = first.join(keys, "dedup_key", "left_anti")
         out = first.select("ingested_at", "rec_id", "post_pos", "sent_pos", "user", "frase", "label", "dedup_key")
         out.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+        records.unpersist()
 
     return write
 
@@ -67,6 +62,7 @@ def run_phrase_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoi
                       available_now: bool = True, files_per_trigger: int = 1):
     """Start (or resume) the phrase stream over ``user_posts`` files; returns the query."""
     posts = table_stream(spark, data_dir, "user_posts", USER_POSTS_SCHEMA, files_per_trigger)
+    posts = posts.dropDuplicates(["rec_id"])
     w = posts.writeStream.foreachBatch(phrase_batch_writer(out_dir)).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
