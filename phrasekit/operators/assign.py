@@ -11,6 +11,8 @@ centroid has no cosine distance and is never nearest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,43 +43,41 @@ def distance_matrix(x: np.ndarray, centroids: np.ndarray, metric: str) -> np.nda
     return np.where(np.isnan(d), np.inf, d)
 
 
-def _vector_index(schema: T.StructType, vec_col: str) -> int:
-    return [f.name for f in schema.fields].index(vec_col)
-
-
 def assign(
     df: DataFrame,
     model: ClusterModel,
     vec_col: str = "embedding",
     cluster_col: str = "cluster",
     distance_col: str | None = "distance",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the nearest centroid's 0-based index (lowest on ties) and its distance.
 
     ``vec_col`` holds non-null vectors of the model's dimension. Existing
-    columns named ``cluster_col`` or ``distance_col`` are replaced.
+    columns named ``cluster_col`` or ``distance_col`` are replaced. Only the
+    columns in ``keep`` (default: all) are read and returned besides; vectors
+    are returned only if named there.
     """
     cents = np.asarray(model.centroids, dtype=np.float64)
     dim, metric = cents.shape[1], model.distance
-    replaced = [c for c in (cluster_col, distance_col) if c and c != vec_col]
-    src = df.drop(*replaced).withColumn(vec_col, F.col(vec_col).cast("array<double>"))
-    pos = _vector_index(src.schema, vec_col)
-    fields = list(src.schema.fields) + [T.StructField(cluster_col, T.IntegerType())]
+    added = [c for c in (cluster_col, distance_col) if c]
+    kept = [c for c in (df.columns if keep is None else keep) if c not in added]
+    vectors = F.col(vec_col).cast("array<double>")
+    src = df.select(vectors.alias("__vector"), *[c for c in kept if c != vec_col])
+    fields = [T.StructField(c, T.ArrayType(T.DoubleType()) if c == vec_col else src.schema[c].dataType) for c in kept]
+    fields.append(T.StructField(cluster_col, T.IntegerType()))
     if distance_col:
         fields.append(T.StructField(distance_col, T.DoubleType()))
 
     def run(batches):
         for b in batches:
-            if b.num_rows == 0:
-                arrays = list(b.columns) + [pa.array([], pa.int32())] + ([pa.array([], pa.float64())] if distance_col else [])
-            else:
-                d = distance_matrix(vector_matrix(b.column(pos), dim), cents, metric)
-                a = np.argmin(d, axis=1)
-                arrays = list(b.columns) + [pa.array(a.astype(np.int32))]
-                if distance_col:
-                    arrays.append(pa.array(d[np.arange(len(a)), a]))
-            names = list(b.schema.names) + [cluster_col] + ([distance_col] if distance_col else [])
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            x = vector_matrix(b.column(0), dim)
+            d = distance_matrix(x, cents, metric)
+            a = np.argmin(d, axis=1)
+            arrays = [b.column("__vector" if c == vec_col else c) for c in kept] + [pa.array(a.astype(np.int32))]
+            if distance_col:
+                arrays.append(pa.array(d[np.arange(len(a)), a]))
+            yield pa.RecordBatch.from_arrays(arrays, names=kept + added)
 
     return src.mapInArrow(run, T.StructType(fields))
 
@@ -119,7 +119,7 @@ def model_partition_summary(df: DataFrame, models: list[tuple[int, ClusterModel]
     cluster) partial counts and sums; a small aggregate combines them.
     """
     mats = [(mid, np.asarray(m.centroids, dtype=np.float64), m.distance) for mid, m in models]
-    dim = mats[0][1].shape[1]
+    dim = mats[0][1].shape[1] if mats else 1
     schema = pa.schema([("model_id", pa.int64()), ("cluster", pa.int32()), ("size", pa.int64()), ("dist", pa.float64())])
 
     def run(batches):
@@ -127,7 +127,7 @@ def model_partition_summary(df: DataFrame, models: list[tuple[int, ClusterModel]
         for b in batches:
             if b.num_rows == 0:
                 continue
-            x = vector_matrix(b.column(0), dim)
+            x = vector_matrix(b.column(0), dim) if mats else None
             for mid, c, metric in mats:
                 d = distance_matrix(x, c, metric)
                 a = np.argmin(d, axis=1)

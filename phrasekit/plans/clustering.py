@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.vectors import MAX_CONSTANT_NUMBERS, PHRASE_DIM
+from ..functions.vectors import PHRASE_DIM
 from ..operators import cluster_eval as ce
 from ..operators.assign import assign, centroid_distance_table, model_partition_summary
 from ..operators.silhouette import mean_silhouette, silhouette_values
+from ..session import materialized
 from ..sources.models import ClusterModel, centroid_rows, fetch_model, resolve_metric
 from ..sources.tables import read_table
 from ..sources.vectors import PARSED_VECTORS_CTE, clusterable_vectors
@@ -26,6 +27,9 @@ from .splits import random_split
 
 DEFAULT_MODEL = 1
 
+#: Columns that the full set of measures reads.
+MEASURED = ("vec_id", "label", "embedding")
+
 
 def model_of(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> ClusterModel:
     return fetch_model(read_table(spark, data_dir, "cluster_models"), model_id)
@@ -35,15 +39,15 @@ def vectors_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusterable_vectors(read_table(spark, data_dir, "phrase_embeddings"))
 
 
-def assigned_vectors(spark: SparkSession, data_dir: str, model: ClusterModel) -> DataFrame:
-    """Valid non-zero vectors with the model's ``cluster`` and ``distance``."""
-    return assign(vectors_of(spark, data_dir), model)
+def assigned_vectors(spark: SparkSession, data_dir: str, model: ClusterModel, keep=None) -> DataFrame:
+    """Valid non-zero vectors with the model's ``cluster`` and ``distance``, and the columns in ``keep``."""
+    return assign(vectors_of(spark, data_dir), model, keep=keep)
 
 
 def kmeans_predict(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Nearest centroid (0-based, lowest on ties) and its distance for every valid vector."""
     model = model_of(spark, data_dir, model_id)
-    return assigned_vectors(spark, data_dir, model).select("vec_id", "cluster", "distance")
+    return assigned_vectors(spark, data_dir, model, ["vec_id"])
 
 
 def centroid_distances(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
@@ -66,13 +70,8 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     models_df = read_table(spark, data_dir, "cluster_models")
     rows = models_df.select("model_id", "centroids", "distance_metric").collect()
-    total = sum(len(c) for r in rows for c in r["centroids"])
-    if total > MAX_CONSTANT_NUMBERS:
-        raise ValueError("saved models are too large to apply in one pass")
     models = [(r["model_id"], ClusterModel([list(map(float, c)) for c in r["centroids"]],
                                            resolve_metric(r["distance_metric"]))) for r in rows]
-    if not models:
-        return models_df.select("model_id").limit(0)
     per_cluster = model_partition_summary(vectors_of(spark, data_dir), models)
     per = per_cluster.groupBy("model_id").agg(
         F.sum("size").alias("assigned_rows"),
@@ -94,9 +93,9 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _assigned(spark, data_dir, model_id):
+def _assigned(spark, data_dir, model_id, keep=("vec_id", "embedding")):
     model = model_of(spark, data_dir, model_id)
-    return model, assigned_vectors(spark, data_dir, model)
+    return model, assigned_vectors(spark, data_dir, model, keep)
 
 
 def cohesion(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
@@ -122,7 +121,7 @@ def composite_index(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_
 
 
 def _labelled_assigned(spark, data_dir, model_id):
-    model, a = _assigned(spark, data_dir, model_id)
+    model, a = _assigned(spark, data_dir, model_id, ["label"])
     return model, a.where(F.col("label").isNotNull())
 
 
@@ -161,14 +160,9 @@ def calinski_harabasz(spark: SparkSession, data_dir: str, model_id: int = DEFAUL
 
 def full_contingency(assigned: DataFrame) -> DataFrame:
     """``(label, cluster, n)`` for every present label and present cluster, zero cells included."""
-    cont = ce.contingency(assigned).cache()
-    labels = sorted(r[0] for r in cont.select("label").distinct().collect())
-    clusters = sorted(r[0] for r in cont.select("cluster").distinct().collect())
-    if len(labels) * len(clusters) > MAX_CONSTANT_NUMBERS:
-        raise ValueError("too many label and cluster pairs for a dense matrix")
-    spark = assigned.sparkSession
-    grid = spark.createDataFrame([(lab, c) for lab in labels for c in clusters], "label string, cluster int")
-    return grid.join(cont, ["label", "cluster"], "left").select(
+    counts = materialized(ce.contingency(assigned), "contingency")
+    grid = counts.select("label").distinct().crossJoin(counts.select("cluster").distinct())  # as many rows as returned
+    return grid.join(counts, ["label", "cluster"], "left").select(
         "label", "cluster", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )
 
@@ -245,18 +239,18 @@ def metric_bundle(assigned: DataFrame, model: ClusterModel) -> DataFrame:
 
 def cluster_metrics(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """The eleven-measure bundle of one saved model over all valid vectors."""
-    model, a = _assigned(spark, data_dir, model_id)
+    model, a = _assigned(spark, data_dir, model_id, MEASURED)
     return metric_bundle(a, model).select(F.lit(model_id).cast("long").alias("model_id"), "*")
 
 
 def split_assigned(spark: SparkSession, data_dir: str, model: ClusterModel, seed: int = 42) -> DataFrame:
     """Assigned vectors with ``split`` train/test from the seeded 80/20 random split."""
-    return random_split(assigned_vectors(spark, data_dir, model), 0.2, seed)
+    return random_split(assigned_vectors(spark, data_dir, model, MEASURED), 0.2, seed)
 
 
 def split_bundles(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL, seed: int = 42) -> DataFrame:
     model = model_of(spark, data_dir, model_id)
-    a = split_assigned(spark, data_dir, model, seed).cache()
+    a = materialized(split_assigned(spark, data_dir, model, seed), "assigned")
     parts = [metric_bundle(a.where(F.col("split") == s), model).select(F.lit(s).alias("split"), "*")
              for s in ("train", "test")]
     return parts[0].unionByName(parts[1])
@@ -292,7 +286,7 @@ def cluster_evaluation_report(spark: SparkSession, data_dir: str, model_id: int
     purity; label = dominant label).
     """
     model = model_of(spark, data_dir, model_id)
-    a = split_assigned(spark, data_dir, model).cache()
+    a = materialized(split_assigned(spark, data_dir, model), "assigned")
     out = None
     for s in ("train", "test"):
         part = a.where(F.col("split") == s)

@@ -13,11 +13,11 @@ NMI on the cluster x cluster contingency table (k x k rows).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cluster_eval as ce
+from ..session import materialized
 from .clustering import DEFAULT_MODEL, assigned_vectors, model_of
 
 
@@ -41,7 +41,7 @@ def external_kmeans_compare(spark: SparkSession, data_dir: str, model_id: int =
     from pyspark.ml.clustering import KMeans
 
     model = model_of(spark, data_dir, model_id)
-    feats = _features(assigned_vectors(spark, data_dir, model)).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = _features(materialized(assigned_vectors(spark, data_dir, model, ["vec_id", "embedding"]), "assigned"))
     measure = "cosine" if model.metric == "cosine" else "euclidean"
     best = None
     for s in range(starts):
@@ -60,7 +60,7 @@ def hierarchical_compare(spark: SparkSession, data_dir: str, model_id: int = DEF
     from pyspark.ml.clustering import BisectingKMeans
 
     model = model_of(spark, data_dir, model_id)
-    feats = _features(assigned_vectors(spark, data_dir, model)).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = _features(materialized(assigned_vectors(spark, data_dir, model, ["vec_id", "embedding"]), "assigned"))
     measure = "cosine" if model.metric == "cosine" else "euclidean"
     fitted = BisectingKMeans(k=model.k, seed=seed, distanceMeasure=measure, predictionCol="reference").fit(feats)
     return _scores(fitted.transform(feats), "bisecting", model.k, f"measure={measure}")

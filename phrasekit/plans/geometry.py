@@ -16,6 +16,7 @@ from ..functions.vectors import PHRASE_DIM
 from ..operators import geometry as geo
 from ..operators.sampling import mark_smallest
 from ..operators.silhouette import euclidean_silhouette_values, mean_silhouette
+from ..session import materialized
 from ..sources.tables import read_table
 from ..sources.vectors import PARSED_VECTORS_CTE, labelled_vectors, valid_phrase_vectors
 
@@ -69,7 +70,7 @@ def silhouette_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_geometry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label: rows, mean silhouette, spread and nearest other label by mean vector."""
-    lv = labelled(spark, data_dir)
+    lv = materialized(labelled(spark, data_dir), "labelled")
     sil = per_class_silhouette(class_silhouette_values(lv)).select("label", "n", "silhouette_mean")
     intra = geo.class_intra_distance(lv, PHRASE_DIM)
     near = geo.nearest_other_class(lv, PHRASE_DIM)
@@ -79,7 +80,7 @@ def class_geometry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_class_geometry_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the per-class silhouette, intra-class distance and class mean distance matrix as CSV."""
-    lv = labelled(spark, data_dir)
+    lv = materialized(labelled(spark, data_dir), "labelled")
     per_class_silhouette(class_silhouette_values(lv)).orderBy(F.desc("silhouette_mean"), "label").select(
         "label", "silhouette_mean"
     ).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/silhouette_by_class")

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -68,6 +68,16 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def materialized(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written once to the shared work folder and read back: for results that several steps read again.
+
+    Unlike a cached table it needs no release and survives lost executors.
+    """
+    spark, path = df.sparkSession, new_work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in any store that the session can read; store errors are raised."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
