@@ -132,7 +132,8 @@ class Subwords:
     def decode(self, ids: list[int]) -> str:
         """The text of ids; each byte that belongs to no character becomes one replacement mark."""
         text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "one_mark_per_byte")
-        return text[1:] if ids and self.bytes[ids[0]].startswith(b" ") else text
+        worded = ids and ids[0] != self.byte_ids[32] and self.bytes[ids[0]].startswith(b" ")
+        return text[1:] if worded else text  # the space before the first word was put there by the encoder
 
 
 @lru_cache(maxsize=1)
