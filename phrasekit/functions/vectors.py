@@ -181,18 +181,6 @@ def distances_to_set(x: Column, vectors: Sequence[Sequence[float]], metric: str)
     raise ValueError(f"unknown distance metric {metric!r}")
 
 
-def argmin(arr: Column) -> Column:
-    """0-based position of the smallest element, first position on ties."""
-    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
-
-
-def ranked_positions(arr: Column) -> Column:
-    """0-based positions of ``arr`` ordered by value, lower position first on ties."""
-    idx = F.sequence(F.lit(0), F.size(arr) - 1)
-    pairs = F.transform(idx, lambda i: F.named_struct(F.lit("v"), F.element_at(arr, i + 1), F.lit("p"), i))
-    return F.transform(F.array_sort(pairs), lambda s: s["p"])
-
-
 def vector_mean(col: str, dim: int) -> Column:
     """Aggregate: element-wise plain mean of a fixed-length vector column."""
     return F.array(*[F.avg(F.col(col)[i]) for i in range(dim)])

@@ -4,9 +4,9 @@
 random draw: an exact uniform sample without replacement. A per-group
 ``row_number`` would sort every group inside one task, which fails when one
 group holds a third of the rows. Instead the draw range is cut into buckets,
-bucket counts are aggregated (map-side combined), the driver finds the
-bucket that holds each group's m-th draw, and only that one bucket per
-group (about ``bucket_rows`` rows) is ranked to find the exact threshold.
+bucket counts are aggregated (map-side combined), and the bucket that holds
+each group's m-th draw is cut again until it has at most ``bucket_rows``
+rows. Only these are ranked to find the exact threshold.
 
 ``group_ranks`` gives each row a dense 0-based position inside its group in
 a fixed order: rows are spread over tiles by a hash, tile sizes are
@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 50_000
-MAX_BUCKETS_PER_GROUP = 1 << 16
+# A draw is read as a whole number of 48 bits, 12 more in each pass over the rows near the threshold.
+DRAW_BITS, STEP_BITS = 48, 12
 
 
 def _lit_map(d: dict) -> Column:
@@ -57,44 +58,40 @@ def mark_smallest(
     if sizes is None:
         sizes = group_sizes(df, group_col)
     gkey = F.col(group_col) if group_col else F.lit(None).cast("string")
-    groups = list(sizes)
-    buckets = {g: max(1, min(MAX_BUCKETS_PER_GROUP, math.ceil(sizes[g] / bucket_rows))) for g in groups}
-    if group_col:
-        b_expr = F.element_at(_lit_map({g: buckets[g] for g in groups if g is not None}), gkey)
-    else:
-        b_expr = F.lit(buckets[None])
-    with_b = df.withColumn("__bucket", F.floor(F.col(draw_col) * b_expr).cast("int"))
-
-    need_split = {g for g in groups if 0 < quotas.get(g, 0) < sizes[g]}
-    take_all = {g for g in groups if quotas.get(g, 0) >= sizes[g]}
-    thresholds: dict = {}
-    if need_split:
-        hist = (
-            with_b.where(gkey.isin(*need_split) if group_col else F.lit(True))
-            .groupBy(gkey.alias("g"), F.col("__bucket").alias("b"))
-            .count()
-            .collect()
-        )
-        per_group: dict = {}
-        for r in hist:
-            per_group.setdefault(r["g"], []).append((r["b"], int(r["count"])))
-        boundary, rank_in = {}, {}
-        for g in need_split:
-            seen = 0
-            for b, c in sorted(per_group.get(g, [])):
-                if seen + c >= quotas[g]:
-                    boundary[g], rank_in[g] = b, quotas[g] - seen
+    take_all = {g for g in sizes if quotas.get(g, 0) >= sizes[g]}
+    # Per group still open: leading bits of the draw that holds the threshold, its rank among those rows, their number.
+    edges = {g: (0, quotas[g], sizes[g]) for g in sizes if 0 < quotas.get(g, 0) < sizes[g]}
+    bits = F.floor(F.col(draw_col) * (1 << DRAW_BITS)).cast("long")
+    known = 0
+
+    def on_edge():
+        lead = F.shiftright(bits, DRAW_BITS - known)
+        cond = F.lit(False)
+        for g, (prefix, _, _) in edges.items():
+            cond = cond | (((gkey == F.lit(g)) if group_col else F.lit(True)) & (lead == prefix))
+        return df.where(cond)
+
+    while known < DRAW_BITS and any(n > bucket_rows for _, _, n in edges.values()):
+        rows = on_edge()
+        known += STEP_BITS
+        bucket = F.shiftright(bits, DRAW_BITS - known).alias("b")
+        counts: dict = {}
+        for r in rows.groupBy(gkey.alias("g"), bucket).count().collect():  # at most 2^STEP_BITS rows a group
+            counts.setdefault(r["g"], []).append((r["b"], int(r["count"])))
+        for g, (_, rank, _) in edges.items():
+            for b, n in sorted(counts[g]):
+                if n >= rank:
+                    edges[g] = (b, rank, n)
                     break
-                seen += c
-        cond = None
-        for g, b in boundary.items():
-            c = ((gkey == F.lit(g)) if group_col else F.lit(True)) & (F.col("__bucket") == b)
-            cond = c if cond is None else cond | c
-        edge = with_b.where(cond).select(gkey.alias("g"), F.col(draw_col).alias("d"), F.col(id_col).alias("i"))
+                rank -= n
+
+    thresholds: dict = {}
+    if edges:
         w = Window.partitionBy("g").orderBy("d", "i")
-        ranked = edge.withColumn("rn", F.row_number().over(w))
-        rank_map = _lit_map({g: r for g, r in rank_in.items() if g is not None}) if group_col else None
-        want = F.element_at(rank_map, F.col("g")) if group_col else F.lit(rank_in[None])
+        ranked = on_edge().select(gkey.alias("g"), F.col(draw_col).alias("d"), F.col(id_col).alias("i"))
+        ranked = ranked.withColumn("rn", F.row_number().over(w))
+        ranks = {g: rank for g, (_, rank, _) in edges.items()}
+        want = F.element_at(_lit_map(ranks), F.col("g")) if group_col else F.lit(ranks[None])
         for r in ranked.where(F.col("rn") == want).collect():
             thresholds[r["g"]] = (float(r["d"]), r["i"])
     pos = F.struct(F.col(draw_col).alias("d"), F.col(id_col).alias("i"))
@@ -104,7 +101,7 @@ def mark_smallest(
     for g, (d, i) in thresholds.items():
         in_g = (gkey == F.lit(g)) if group_col else F.lit(True)
         sel = sel | (in_g & (pos <= F.struct(F.lit(d).alias("d"), F.lit(i).alias("i"))))
-    return with_b.drop("__bucket").withColumn(out, sel)
+    return df.withColumn(out, sel)
 
 
 def group_ranks(
@@ -122,22 +119,11 @@ def group_ranks(
     tiles = {g: max(1, math.ceil(n / tile_rows)) for g, n in sizes.items()}
     t_expr = F.element_at(_lit_map({g: t for g, t in tiles.items() if g is not None}), F.col(group_col))
     with_t = df.withColumn("__tile", F.pmod(F.xxhash64(F.col(id_col)), t_expr).cast("int"))
-    counts = with_t.groupBy(group_col, "__tile").count().collect()
-    by_group: dict = {}
-    for r in counts:
-        by_group.setdefault(r[group_col], []).append((r["__tile"], int(r["count"])))
-    rows = []
-    for g, lst in by_group.items():
-        acc = 0
-        for t, c in sorted(lst):
-            rows.append((g, t, acc))
-            acc += c
-    spark = df.sparkSession
-    off_df = spark.createDataFrame(rows, f"{group_col} {dict(df.dtypes)[group_col]}, __tile int, __offset long")
+    before = Window.partitionBy(group_col).orderBy("__tile").rowsBetween(Window.unboundedPreceding, -1)
+    counts = with_t.groupBy(group_col, "__tile").agg(F.count("*").alias("__n"))
+    offsets = counts.select(group_col, "__tile", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     w = Window.partitionBy(group_col, "__tile").orderBy(id_col)
-    ranked = with_t.withColumn("__rn", F.row_number().over(w))
-    # One row per (group, tile): bounded by rows / tile_rows plus the number of groups.
-    joined = ranked.join(F.broadcast(off_df), [group_col, "__tile"])
+    joined = with_t.withColumn("__rn", F.row_number().over(w)).join(offsets, [group_col, "__tile"])
     return joined.withColumn(out, (F.col("__offset") + F.col("__rn") - 1).cast("long")).drop("__tile", "__rn", "__offset")
 
 

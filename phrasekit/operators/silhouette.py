@@ -160,14 +160,17 @@ def silhouette_values(
     raise ValueError(f"unknown silhouette metric {metric!r}")
 
 
-def mean_silhouette(values: DataFrame) -> DataFrame:
-    """One row: mean of s, rows and groups; NaN when fewer than 2 groups or groups >= rows."""
+def mean_silhouette(values: DataFrame, single: bool = False) -> DataFrame:
+    """One row: mean of s, rows and groups; NaN when fewer than 2 groups.
+
+    So it is when every row is a group of its own, unless ``single`` asks for their mean, 0.
+    """
     agg = values.agg(
         F.avg("s").alias("mean_s"),
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("group").alias("groups"),
     )
-    ok = (F.col("groups") >= 2) & (F.col("groups") < F.col("rows"))
+    ok = (F.col("groups") >= 2) & (F.lit(single) | (F.col("groups") < F.col("rows")))
     return agg.select(
         F.when(ok, F.col("mean_s")).otherwise(F.lit(float("nan"))).alias("silhouette"),
         F.col("rows"),

@@ -145,7 +145,7 @@ def silhouette_sampled(
     model, a = _assigned(spark, data_dir, model_id)
     s = draw_sample(a, sample_size, seed, purpose="silhouette")
     vals = silhouette_values(s, "vec_id", "cluster", "embedding", model.pair_distance, PHRASE_DIM)
-    return mean_silhouette(vals).select("silhouette", F.col("rows").alias("sample_rows"))
+    return mean_silhouette(vals, single=True).select("silhouette", F.col("rows").alias("sample_rows"))
 
 
 def davies_bouldin(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:

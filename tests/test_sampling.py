@@ -94,3 +94,16 @@ def test_smote_too_small_class(spark):
     df = spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")
     with pytest.raises(ValueError, match="b"):
         smote_rows(df, 5, 42)
+
+
+def test_thresholds_do_not_depend_on_bucket_sizes(spark):
+    from phrasekit.operators.sampling import mark_smallest
+
+    # Draws with many ties, made up for the test.
+    rows = [(i, "ab"[i % 3 == 0], (i * 7919 % 97) / 97 * 0.001) for i in range(900)]
+    df = spark.createDataFrame(rows, "id long, g string, u double")
+    quotas = {"a": 250, "b": 299}
+    want = {i for g, n in quotas.items() for _, i in sorted((u, i) for i, h, u in rows if h == g)[:n]}
+    for bucket_rows in (1, 20, 10_000):
+        marked = mark_smallest(df, "u", "id", quotas, group_col="g", bucket_rows=bucket_rows)
+        assert {r["id"] for r in marked.where("selected").collect()} == want
