@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from phrasekit.operators import cluster_eval as ce
 from phrasekit.operators import kmeans as km
