@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from phrasekit.session import new_work_path
 
-TABLES = ("documents", "embeddings", "pages", "labels")
-
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the corpus tables of a folder."""
@@ -40,8 +38,7 @@ def components(edges: DataFrame, purpose: str = "components") -> DataFrame:
         .distinct(),
         purpose,
     )
-    before = None
-    while True:
+    while not _stars(edges):
         both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -49,9 +46,13 @@ def components(edges: DataFrame, purpose: str = "components") -> DataFrame:
         low = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = written(smaller.where("u <> v").union(low.select("u", F.col("m").alias("v"))).distinct(), purpose)
-        now = edges.agg(F.count("*"), F.sum("v"), F.sum("u"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == before:
-            break
-        before = now
     roots = edges.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
+def _stars(edges: DataFrame) -> bool:
+    """Whether every larger end ``u`` has one edge, to a ``v`` that is no larger end itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("v", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 or (up = 1 and down = 1)").isEmpty()

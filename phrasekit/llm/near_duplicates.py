@@ -190,7 +190,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     facts = written(_facts(documents, size), "shingles")
     digest = ["one", "two", "n"]
     usable = facts.where("n > 0 and id is not null")
-    first = usable.groupBy(*digest).agg(F.min("id").alias("first"))
+    # Written, so that the joins below can split what many copies share.
+    first = written(usable.groupBy(*digest).agg(F.min("id").alias("first")), "first")
     copies = facts.join(first, digest, "left")
     node = F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("first")).otherwise(F.col("id"))
 
