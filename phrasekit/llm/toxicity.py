@@ -101,7 +101,7 @@ class Restorer:
 
     def __init__(self, chances: np.ndarray):
         self.chances = chances
-        self.restored = lru_cache(100_000)(self.read)
+        self.restored = lru_cache(20_000)(self.read)
 
     def read(self, stretch: str) -> str:
         """The likeliest letters behind a disguised stretch in lower case."""
@@ -181,7 +181,7 @@ class Scorer:
 
     def __init__(self, restorer: Restorer, known: dict[str, float], weights: np.ndarray):
         self.restorer, self.known, self.weights = restorer, known, weights
-        self.word = lru_cache(500_000)(self._word)
+        self.word = lru_cache(100_000)(self._word)
 
     def __reduce__(self):
         return _scorer, (self.restorer.chances, self.known, self.weights)
@@ -235,7 +235,7 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) ->
                 found = marks(own.restore(text.as_py() or ""))
                 total.update(found)
                 toxic.update(found if label else ())
-                if len(total) > 500_000:
+                if len(total) > 100_000:
                     yield _counted(toxic, total)
                     toxic, total = Counter(), Counter()
         yield _counted(toxic, total)
