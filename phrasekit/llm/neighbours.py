@@ -168,7 +168,8 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int = 10) -> Dat
     A query's own id is not among its neighbours. Ties go to the smaller id. Queries without a direction have none, and
     only vectors of a query's length can be near it.
     """
-    queries = queries.where(usable(F.col("vector")) & F.col("id").isNotNull()).select("id", "vector", F.size("vector").alias("dims"))
+    queries = queries.where(usable(F.col("vector")) & F.col("id").isNotNull())
+    queries = queries.select("id", "vector", F.size("vector").alias("dims"))
     parts = math.ceil(max(1, queries.count()) / QUERY_ROWS)
     spread = index.select("dims", "shard").toDF("dims", "shard")
     asked = queries.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).join(spread, "dims")
@@ -188,7 +189,8 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int = 10) -> Dat
                 for query, vector, nodes in zip(part["id"].to_pylist(), exact, near, strict=True):
                     nodes = nodes[nodes >= 0]
                     scores = np.sqrt(((vectors[nodes] - vector) ** 2).sum(-1))
-                    hits = sorted((s, i) for s, n in zip(scores.tolist(), nodes, strict=True) for i in row["ids"][n] if i != query)
+                    ids = [row["ids"][node] for node in nodes]
+                    hits = sorted((s, i) for s, own in zip(scores.tolist(), ids, strict=True) for i in own if i != query)
                     for score, other in hits[:nearest]:
                         found["query_id"].append(query)
                         found["vec_id"].append(other)
