@@ -139,15 +139,14 @@ def possible_pairs(sizes: np.ndarray, bits: list[np.ndarray], groups: np.ndarray
 
     Similar sets differ in at most (1 - s) / (1 + s) of their joint size, and bitmaps never differ in more bits.
     """
-    found = []
-    for words in {len(b) for b in bits}:
-        own = np.array([i for i, b in enumerate(bits) if len(b) == words])
-        others = np.array([i for i, b in enumerate(bits) if len(b) >= words])
+    found, lengths = [], np.array([len(b) for b in bits])
+    for words in set(lengths.tolist()):
+        own, others = np.flatnonzero(lengths == words), np.flatnonzero(lengths >= words)
         small, large = np.array([bits[i] for i in own]), np.array([folded(bits[i], words) for i in others])
         for row, i in enumerate(own):
             most = (100 - percent) * (sizes[i] + sizes[others])
             near = (groups[others] != groups[i]) & (np.abs(sizes[others] - sizes[i]) * (100 + percent) <= most)
-            near &= (others > i) | (np.array([len(bits[j]) for j in others]) > words)
+            near &= (others > i) | (lengths[others] > words)  # each pair once
             near = np.flatnonzero(near)
             differ = np.bitwise_count(large[near] ^ small[row]).sum(axis=1, dtype=np.int64)
             near = near[differ * (100 + percent) <= most[near]]
