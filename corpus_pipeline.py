@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasekit.llm.common import read, written
+from phrasekit.llm.common import read, small_batches, written
 from phrasekit.llm.near_duplicates import near_duplicates
 from phrasekit.llm.packing import pack
 from phrasekit.llm.secret_scan import redacted
@@ -26,6 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group that shares 80% of its five-word shingles."""
+    small_batches(spark)
     groups = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"), size=5, percent=80)
     dropped = written(groups.where("id <> component_id").select(F.col("id").alias("doc_id")), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
@@ -33,6 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts replaced by the name of their kind."""
+    small_batches(spark)
     clean = docs.withColumn("text", redacted(F.col("text")))
     length = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars")
     return clean.withColumn("n_chars", length)
@@ -40,6 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of at most 2048 ids, a row for each piece of a document."""
+    small_batches(spark)
     return pack(docs, os.environ["TOKENIZER_DIR"])
 
 

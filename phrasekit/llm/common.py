@@ -8,8 +8,20 @@ from pyspark.sql import functions as F
 from phrasekit.session import new_work_path
 
 
+#: Rows that Spark hands to Python at once. Its default, ten times as many, takes hundreds of MB where texts are long.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand over texts in small batches from now on; a smaller setting stays."""
+    name, rows = BATCH_ROWS
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the corpus tables of a folder."""
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
