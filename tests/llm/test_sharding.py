@@ -40,6 +40,20 @@ def test_a_group_of_a_third_is_split(spark):
     assert len({r["shard"] for r in rows if r["id"] < 300}) < 16
 
 
+def test_small_groups_stay_whole_beside_large_ones(spark):
+    # A third of the rows in one group, six groups of some 3%, then small ones; the last 10% have no links.
+    sizes = [1000, *[90] * 6, *[6] * 193]
+    hubs = [group for group, size in enumerate(sizes) for _ in range(size)]
+    links = spark.createDataFrame(list(enumerate(hubs)), "id long, hub long")
+    shards = defaultdict(Counter)
+    for r in _placed(spark.range(3000), links, 16):
+        if r["id"] < len(hubs):
+            shards[hubs[r["id"]]][r["shard"]] += 1
+    # A hash deals out the large group, so a few of its rows lie outside the six shards that it needs.
+    assert sum(n for _, n in shards.pop(0).most_common(6)) > 950
+    assert all(len(s) == 1 for s in shards.values())
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_documents(spark, count):
     links = spark.createDataFrame([(0, 5), (1, 5), (1, 5), (None, 5), (2, None)], "id long, hub long")
