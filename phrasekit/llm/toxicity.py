@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -61,6 +61,15 @@ DISGUISED = re.compile(
     r"|([^\W\d_])\1\1"  # a letter three times
     r"|(?<![^\W_])[^\W_](?:[ .\-_*][^\W_]){3,}(?![^\W_])"  # single letters apart
 )
+#: Spellings that may be plain or disguised. Every hit begins with a sign, which keeps the search fast.
+APART = r" .\-_*"
+DOUBTFUL = re.compile(
+    rf"[{SIGNS}{APART}~^/\\,:;=#%&·•](?:"
+    rf"(?<=[{SIGNS}])(?:(?<=[^\W\d_].)|(?=[^\W\d_]))"  # a look-alike beside a letter
+    r"|(?<=[^\W\d_]\S)(?=[^\W\d_])"  # one sign inside a word
+    rf"|(?<=[{APART}])(?<=(?<![^\W_])[^\W\d_].)[^\W\d_][{APART}][^\W\d_](?![^\W_])"  # three letters apart
+    r")"
+)
 TOKEN_END = re.compile(r"(?=\s)|\Z")
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = range(3, 7)
@@ -103,14 +112,16 @@ class Restorer:
         self.chances = chances
         self.restored = lru_cache(20_000)(self.read)
 
-    def read(self, stretch: str) -> str:
-        """The likeliest letters behind a disguised stretch in lower case."""
+    def read(self, stretch: str, disguised: bool = False) -> str:
+        """The likeliest letters behind a stretch in lower case; if ``disguised``, no look-alike means itself."""
         chances = self.chances
         paths = {(0, 0): (0.0, None)}  # last two codes -> (score, letters as a chain)
         before = ""
         for sign in stretch:
             letter = sign.isalpha()
-            readings = [(sign, 0.0 if letter else KEPT)] + [(c, LOOK) for c in LOOKS.get(sign, "")]
+            readings = [(c, LOOK) for c in LOOKS.get(sign, "")]
+            if not (disguised and readings):
+                readings.insert(0, (sign, 0.0 if letter else KEPT))
             readings = [(c, int(_CODE[ord(c)]), cost) for c, cost in readings]
             if letter:
                 skip = REPEATED if sign == before else None
@@ -137,17 +148,27 @@ class Restorer:
             paths[state] = (score, letters)
 
     def restore(self, text: str) -> str:
-        """The text in lower case, with every disguised stretch read anew."""
-        text, parts, at = text.lower(), [], 0
-        while hit := DISGUISED.search(text, at):
+        """The text in lower case, with every disguised stretch read anew.
+
+        Where the spelling may as well be plain, it stays, and the likeliest disguised reading follows it.
+        """
+        return self._reread(text.lower(), DISGUISED, self._plain)
+
+    def _plain(self, text: str) -> str:
+        return self._reread(text, DOUBTFUL, str, doubtful=True)
+
+    def _reread(self, text: str, pattern: re.Pattern, between: Callable[[str], str], doubtful: bool = False) -> str:
+        parts, at = [], 0
+        while hit := pattern.search(text, at):
             start = hit.start()
             while start > at and not text[start - 1].isspace():
                 start -= 1
             end = TOKEN_END.search(text, hit.end()).start()
             stretch = text[start:end]
-            parts += [text[at:start], self.restored(stretch) if len(stretch) < 64 else self.read(stretch)]
+            reading = (self.restored if len(stretch) < 64 else self.read)(stretch, doubtful)
+            parts += [between(text[at:start]), f"{stretch} {reading}" if doubtful and reading != stretch else reading]
             at = end
-        return "".join([*parts, text[at:]]) if parts else text
+        return "".join([*parts, between(text[at:])])
 
 
 def marks(text: str) -> set[str]:

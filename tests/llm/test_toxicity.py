@@ -52,6 +52,15 @@ def test_restored_text(scorer):
     assert restore("ser m.e.s.t.i.l du") == "ser mestil du"
 
 
+def test_disguises_that_may_be_plain(scorer):
+    # Look-alikes at the end, three letters apart, and one sign inside a word; all words are made up.
+    restore = scorer.restorer.restore
+    for disguised, word in (("mesti1", "mestil"), ("min t a s lo", "tas"), ("zub.rok", "zubrok"), ("gor-fan", "gorfan"), ("p1inda7", "plindat")):
+        assert word in restore(f"tare {disguised} kapol").split()
+    assert {"ser-ka", "lo!"} <= set(restore("ser-ka re lo! du").split())
+    assert scorer.score("tare lomin mesti1 zub.rok plinda7 kapol") >= toxicity.THRESHOLD
+
+
 def test_no_labels_and_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     scorer = toxicity.train(none, spark.createDataFrame([], "doc_id long, toxic int"))
