@@ -26,6 +26,8 @@ WINDOW = 2048
 END_ID = 1
 #: Open windows a task may hold; beyond it they are refilled early. Bounds its memory to 32 MB of ids.
 MAX_OPEN = 4096
+#: Texts that hold these strings get their ids, as the tokenizer's own file says.
+SPECIAL = {"<|endoftext|>": 50256}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = pa.schema(
@@ -46,12 +48,12 @@ Piece = tuple[int, int, np.ndarray, int]
 
 @lru_cache(maxsize=1)
 def encoding(folder: str):
-    """The byte-level vocabulary of 50,257 entries; strings of special tokens are ordinary text."""
+    """The byte-level vocabulary of 50,257 entries, with the end-of-text token among them."""
     import tiktoken
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 class Packer:
@@ -139,7 +141,7 @@ def pack(documents: DataFrame, tokenizer_dir: str, with_ids: bool = True) -> Dat
         def windows() -> Iterator[list[Piece]]:
             for batch in batches:
                 for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                    ids = tokens.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                    ids = tokens.encode_to_numpy(text.as_py() or "", allowed_special="all")
                     yield from packer.add(doc.as_py(), np.append(ids, np.uint32(END_ID)))
             yield from packer.refill()
 

@@ -16,11 +16,10 @@ def test_sequences_and_ids(spark):
     folder, draw = os.environ["TOKENIZER_DIR"], random.Random(4)
     # Made-up texts of many lengths, and odd ones.
     texts = [" ".join(draw.choice(["data", "Ünder", "42", "run-time", "\n", "…"]) for _ in range(draw.randint(1, 900))) for _ in range(150)]
-    texts += [None, "", " ", "<|endoftext|> is text", "word " * 20_000, texts[0]]
+    texts += [None, "", " ", "<|endoftext|> first", "a<|endoftext|>b <|endoftext|>", "word " * 20_000, texts[0]]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("start", F.lit("clash"))
     rows = pack(table.repartition(3), folder).collect()
     model = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    model.encode_special_tokens = True
     documents, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         documents[r["doc_id"]].append(r)
