@@ -19,7 +19,10 @@ from phrasekit.llm.toxicity import THRESHOLD, toxicity, train
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold, by a scorer trained on the labelled ones."""
+    """Documents below the toxicity threshold, by a scorer trained on the labelled ones.
+
+    All documents stay, with a warning, if the labels that match documents are not of both kinds.
+    """
     scorer = train(docs, read(spark, sf_dir, "labels"))
     return docs.where(toxicity(F.col("text"), scorer, spark) < THRESHOLD)
 

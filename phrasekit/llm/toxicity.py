@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import re
+import warnings
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -240,7 +241,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) ->
     """A scorer from documents (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
     Characters are counted in all texts; marks are learned from ``most`` labelled documents at most, picked by a hash.
-    Rows with nulls are not learned from. Without labels of both kinds every score is close to the labels' share.
+    Rows with nulls are not learned from. Without labels of both kinds nothing tells texts apart: a warning says
+    so, and every score is 0.
     """
     spark = documents.sparkSession
     restorer = Restorer(chances(count_characters(documents)))
@@ -282,8 +284,11 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) ->
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["top", "more", "toxic"])
 
     weighed = sample.mapInArrow(weigh, "top double, more double, toxic double").toPandas().to_numpy()
-    both = 0 < (size[1] or 0) < size[0]
-    weights = fitted(weighed[:, :2], weighed[:, 2]) if both else np.array([np.log(share / (1 - share)), 0.0, 0.0])
+    if 0 < (size[1] or 0) < size[0]:
+        weights = fitted(weighed[:, :2], weighed[:, 2])
+    else:
+        warnings.warn("no documents with labels of both kinds: every toxicity score is 0", stacklevel=2)
+        weights = np.array([-np.inf, 0.0, 0.0])
     known = {mark: value for mark, (a, b) in counts.items() if (value := evidence(a, b, share)) > 0}
     return Scorer(restorer, known, weights)
 

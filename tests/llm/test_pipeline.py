@@ -1,12 +1,21 @@
 """The corpus pipeline on a few made-up documents: what goes, what stays and what changes."""
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 BASE = " ".join(f"word{i}" for i in range(200))
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None)], [(99, 1), (98, 0)], [(1, 1), (2, 1)]])
+def test_all_documents_stay_without_usable_labels(spark, tmp_path, labels):
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "s", 6) for i in range(5)], SCHEMA)
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    with pytest.warns(UserWarning, match="labels of both kinds"):
+        assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 5
+
+
 def test_stages(spark, tmp_path):
     # Made-up documents; "gorfan mestil" stands for toxic text.
     rows = [(i, f"clean text number {i} about topic{i} and more{i}", i % 4 == 0) for i in range(400)]
