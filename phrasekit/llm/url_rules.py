@@ -40,8 +40,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, unlisted: str = "allow") -> Da
     """Verdict of each URL: (key, host, path, rule, verdict) from columns (key, url) and rules (host, path, verdict).
 
     The longest fitting rule wins: the longest host, then the longest path; of equal rules with different verdicts,
-    block wins. URLs that no rule fits get ``unlisted`` and a null rule, null and malformed URLs among them. Equal rows
-    give one row; other columns are ignored. Without rules every URL is unlisted.
+    block wins. URLs that no rule fits get ``unlisted`` and a null rule, null and malformed URLs among them. Every row
+    gets its verdict, equal rows too; other columns are ignored. Without rules every URL is unlisted.
     """
     rules = rules.where("host is not null and path is not null").select(
         F.concat("host", "path").alias("rule"),
@@ -74,13 +74,16 @@ def judge_urls(urls: DataFrame, rules: DataFrame, unlisted: str = "allow") -> Da
     keys = F.array_compact(F.array(*keys)) if keys else F.array().cast("array<string>")
     looked = parts.withColumn("keys", keys).withColumn("hits", possible(F.transform("keys", lambda k: F.xxhash64(k))))
     hits = looked.select(
-        "key", "host", "path", F.explode_outer(F.filter("keys", lambda k, i: F.get("hits", i))).alias("rule")
+        "key", "host", "path", F.posexplode_outer(F.filter("keys", lambda k, i: F.get("hits", i))).alias("hit", "rule")
     )
+    # One verdict for each text of a rule, so that the join repeats no row and first hits count the equal rows.
+    rules = rules.groupBy("rule").agg(F.max(F.struct("size", "verdict")).alias("r")).select("rule", "r.*")
     best = F.max(F.when(F.col("verdict").isNotNull(), F.struct("size", "rule", "verdict")))
     return (
         hits.join(rules, "rule", "left")
         .groupBy("key", "host", "path")
-        .agg(best.alias("best"))
+        .agg(best.alias("best"), F.count_if(F.coalesce("hit", F.lit(0)) == 0).cast("int").alias("rows"))
+        .withColumn("row", F.explode(F.array_repeat(F.lit(True), F.col("rows"))))
         .select("key", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(unlisted)).alias("verdict"))
     )
 

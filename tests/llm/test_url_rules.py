@@ -45,6 +45,13 @@ def test_verdicts(spark):
     assert found == {i: _expected(url) for i, url in enumerate(URLS)}
 
 
+def test_equal_rows_keep_their_verdicts(spark):
+    rows = [(1, "http://example.org/es/1"), (1, "http://example.org/es/1"), (None, "http://a/x?1"), (None, "http://a/x?2"), (None, None)]
+    rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
+    found = url_rules.judge_urls(spark.createDataFrame(rows, "key int, url string"), rules).collect()
+    assert sorted((r["host"], r["verdict"]) for r in found) == [("", "allow"), *[("a", "allow")] * 2, *[("example.org", "block")] * 2]
+
+
 def test_without_rules_or_urls(spark):
     urls = spark.createDataFrame([(1, "http://a/")], "key int, url string")
     rules = spark.createDataFrame([], "host string, path string, verdict string")
