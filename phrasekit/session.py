@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Private work folder of a local session; Spark doesn't allow to set its own key once the session runs.
+LOCAL_CONF = "phrasekit.work.dir"
 
 
 def local_session(cores: int = 8, app: str = "phrasekit", shuffle_partitions: int | None = None) -> SparkSession:
@@ -47,7 +49,7 @@ def work_dir(spark: SparkSession) -> str:
     folder. A local session without it gets a private temporary folder, which
     is then recorded in the session so every job of the run shares it.
     """
-    conf = spark.conf.get(CHECKPOINT_CONF, None)
+    conf = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_CONF, None)
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
@@ -57,7 +59,7 @@ def work_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints and intermediate tables"
         )
     path = tempfile.mkdtemp(prefix="phrasekit-")
-    spark.conf.set(CHECKPOINT_CONF, path)
+    spark.conf.set(LOCAL_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
