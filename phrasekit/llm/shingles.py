@@ -64,7 +64,7 @@ def words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 def shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """Position and distinct shingle hashes, sorted, of each text; a shorter text is one shingle, an empty one has none."""
     factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
-    for begin, group in _groups(texts):
+    for begin, group in text_groups(texts):
         hashes, starts = words(b"\n".join(group))
         ends = np.cumsum([len(text) + 1 for text in group])
         bounds = np.concatenate(([0], np.searchsorted(starts, ends)))
@@ -81,7 +81,7 @@ def shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
             yield begin + row, found
 
 
-def _groups(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+def text_groups(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """Neighbouring texts as UTF-8, about a block at a time."""
     begin, group, size = 0, [], 0
     for row, text in enumerate(texts):
