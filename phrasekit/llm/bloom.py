@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 8
-#: Largest filter: 2^17 blocks of 64 bytes, 8 MB. Longer key lists only raise the share of false hits.
+#: Largest filter: 2^17 blocks of 64 bytes, 8 MB. More keys than ``MAX_KEYS`` only raise the share of false hits.
 MAX_BLOCKS = 1 << 17
 BITS_PER_KEY = 16
+MAX_KEYS = MAX_BLOCKS * 64 * WORDS // BITS_PER_KEY
 
 
 def build(keys: DataFrame, key_hash: Column) -> np.ndarray:

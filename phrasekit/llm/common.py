@@ -41,8 +41,8 @@ def components(edges: DataFrame, purpose: str = "components") -> DataFrame:
 
     ``edges`` holds long columns (a, b). Nodes without an edge do not appear. Each round points the neighbours of a
     node at the smallest of them, first the larger ones and then the smaller ones, so that trees flatten into stars in
-    a logarithmic number of rounds. All minima are pre-aggregated per task, so a hub costs no single task its whole
-    neighbourhood. Null ends are ignored; no edges give no rows.
+    a logarithmic number of rounds. Minima are combined within each task first and written before the join, which can then
+    split a hub's edges over tasks. Null ends are ignored; no edges give no rows.
     """
     edges = written(
         edges.where("a is not null and b is not null and a <> b")
@@ -52,10 +52,10 @@ def components(edges: DataFrame, purpose: str = "components") -> DataFrame:
     )
     while not _stars(edges):
         both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        low = written(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), purpose)
         larger = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        larger = larger.where("u <> v").distinct()
-        low = larger.groupBy("u").agg(F.min("v").alias("m"))
+        larger = written(larger.where("u <> v").distinct(), purpose)
+        low = written(larger.groupBy("u").agg(F.min("v").alias("m")), purpose)
         smaller = larger.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = written(smaller.where("u <> v").union(low.select("u", F.col("m").alias("v"))).distinct(), purpose)
     roots = edges.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))

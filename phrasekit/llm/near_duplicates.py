@@ -8,7 +8,8 @@
    of the full sets: as many bits differ as the sets differ in elements, at most, so the others are proven apart.
    Pairs that pass are confirmed on the full sets as well.
 
-No bucket is ever expanded into all its pairs, and no task holds more than one tile of a bucket.
+No bucket is ever expanded into all its pairs, and no task holds more than two tiles of a bucket. Rows of a bucket's
+largest group are compared with the other rows only, so a stranger among many copies costs one pass over them.
 """
 
 from __future__ import annotations
@@ -91,14 +92,21 @@ def _facts(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(facts, "id long, n long, one long, two long, keys array<long>")
 
 
-def _sets(documents: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
-    """(id, n, sketch, bits, found) of documents whose id may be in the filter: both bitmaps and the full set."""
-    wanted = documents.sparkSession.sparkContext.broadcast(wanted)
+def _likely(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with one of the ids, and few others."""
+    if ids.count() > bloom.MAX_KEYS:
+        return documents.join(ids, "id", "left_semi")
+    wanted = documents.sparkSession.sparkContext.broadcast(bloom.build(ids, F.xxhash64("id")))
 
     @F.arrow_udf("boolean")
     def may_be_wanted(hashes: pa.Array) -> pa.Array:
         return pa.array(bloom.may_contain(wanted.value, hashes.to_numpy(zero_copy_only=False)))
 
+    return documents.where(may_be_wanted(F.xxhash64("id")))
+
+
+def _sets(documents: DataFrame, size: int) -> DataFrame:
+    """(id, n, sketch, bits, found) of the documents: both bitmaps and the full set."""
     longs = pa.list_(pa.int64())
     schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("sketch", longs), ("bits", longs), ("found", longs)])
 
@@ -116,16 +124,15 @@ def _sets(documents: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
                 arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
-    likely = documents.where(may_be_wanted(F.xxhash64("id")))
-    return likely.mapInArrow(sets, "id long, n long, sketch array<long>, bits array<long>, found array<long>")
+    return documents.mapInArrow(sets, "id long, n long, sketch array<long>, bits array<long>, found array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets are similar enough."""
+    """Those of the distinct pairs (a, b) whose full sets are similar enough."""
     full = lambda end: sets.select(F.col("id").alias(end), F.col("found").alias(f"found_{end}"))
     shared = F.size(F.array_intersect("found_a", "found_b"))
     union = F.size("found_a") + F.size("found_b") - F.col("shared")
-    both = pairs.select("a", "b").distinct().join(full("a"), "a").join(full("b"), "b").withColumn("shared", shared)
+    both = pairs.select("a", "b").join(full("a"), "a").join(full("b"), "b").withColumn("shared", shared)
     return both.where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
@@ -154,27 +161,39 @@ def possible_pairs(sizes: np.ndarray, bits: list[np.ndarray], groups: np.ndarray
     return np.array(found, np.int64).reshape(-1, 2)
 
 
-def _across_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) within a bucket, of different groups, that may be similar; from (key, id, group, n, bits).
+def _across_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) within a bucket, of different groups, that may be similar; from (key, id, group).
 
-    A large bucket is dealt into tiles; every two tiles meet once.
+    The largest group of a bucket and its other rows are dealt into tiles apart, numbered below 0 and from 0 on. Tiles
+    of other rows meet each other and those of the largest group; the latter don't meet among themselves.
     """
-    mixed = members.groupBy("key").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-    mixed = mixed.where("low <> high").select("key", F.ceil(F.col("size") / TILE).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    meetings = F.transform(
-        F.sequence(F.lit(0), F.col("tiles") - 1),
-        lambda other: F.struct(F.least("tile", other).alias("low"), F.greatest("tile", other).alias("high")),
+    sizes = members.groupBy("key", "group").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("key").agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("size").alias("size"))
+    mixed = mixed.where("size > largest.size").select(
+        "key",
+        F.col("largest.group").alias("largest"),
+        F.ceil(F.col("largest.size") / TILE).cast("int").alias("large"),
+        F.ceil((F.col("size") - F.col("largest.size")) / TILE).cast("int").alias("small"),
+    )
+    mixed = written(mixed, "mixed_buckets")  # so that the join can split a large bucket
+    within = lambda tiles: F.pmod(F.xxhash64("id"), F.col(tiles)).cast("int")
+    in_largest = F.col("group") == F.col("largest")
+    others = F.sequence(F.when(in_largest, F.lit(0)).otherwise(-F.col("large")), F.col("small") - 1)
+    rows = members.join(mixed, "key").select(
+        "key", "id", "group", F.when(in_largest, -1 - within("large")).otherwise(within("small")).alias("tile"), others.alias("others")
     )
-    rows = members.join(mixed, "key").withColumn("tile", tile).withColumn("meeting", F.explode(meetings))
+    rows = rows.join(sets.select("id", "n", "bits"), "id").withColumn("other", F.explode("others"))
+    rows = rows.select("key", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "id", "group", "n", "bits")
 
     def compare(rows: pa.Table) -> pa.Table:
-        ids = rows["id"].to_numpy()
+        ids, tiles = rows["id"].to_numpy(), rows["tile"].to_numpy()
         bits = [np.array(b, np.int64).view(np.uint64) for b in rows["bits"].to_pylist()]
-        pairs = ids[possible_pairs(rows["n"].to_numpy(), bits, rows["group"].to_numpy(), percent)]
+        pairs = possible_pairs(rows["n"].to_numpy(), bits, rows["group"].to_numpy(), percent)
+        if rows["low"][0] != rows["high"][0]:  # pairs within a tile are found where it meets itself
+            pairs = pairs[tiles[pairs[:, 0]] != tiles[pairs[:, 1]]]
+        pairs = ids[pairs]
         return pa.table({"a": pairs.min(axis=1, initial=2**62), "b": pairs.max(axis=1, initial=-(2**62))})
 
-    rows = rows.select("key", "meeting.low", "meeting.high", "id", "group", "n", "bits")
     return rows.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
 
 
@@ -197,8 +216,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     keys = copies.where("id = first").select("id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     members = written(keys.join(shared, "key").select("key", "id", "leader"), "buckets")
-    wanted = bloom.build(members.select("id").distinct(), F.xxhash64("id"))
-    sets = written(_sets(documents, size, wanted), "sets")
+    sets = written(_sets(_likely(documents, members.select("id").distinct()), size), "sets")
 
     sketches = lambda end: sets.select(F.col("id").alias(end), F.col("sketch").alias(f"sketch_{end}"))
     stars = members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
@@ -208,8 +226,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     groups = components(links)
 
     known = members.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    known = known.withColumn("group", F.coalesce("component", "id")).join(sets.select("id", "n", "bits"), "id")
-    more = written(_confirmed(_across_groups(known, percent), sets, percent), "links")
+    known = written(known.select("key", "id", F.coalesce("component", "id").alias("group")), "members")
+    more = written(_confirmed(_across_groups(known, sets, percent), sets, percent), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phrasekit.llm.common import components, read, written
-from phrasekit.llm.vectors import matrix, usable
+from phrasekit.llm.vectors import matrix, units, usable
 
 #: Vectors that the principal axes are taken from, at most. Any axes give right results; good ones skip more.
 AXES_ROWS, AXES = 10_000, 6
@@ -37,12 +37,11 @@ class Sequence:
     """Vectors of one segment in grid order, with weights and places on the axes."""
 
     def __init__(self, rows: pa.Table, axes: np.ndarray, reach: float):
-        units = matrix(rows["vector"], len(axes))
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        places = units @ axes
+        vectors = units(matrix(rows["vector"], len(axes)))
+        places = vectors @ axes
         order = np.lexsort(np.floor(places / reach).T[::-1])
         self.ids, self.weights = rows["id"].to_numpy()[order], rows["weight"].to_numpy()[order]
-        self.units, self.places = units[order], places[order]
+        self.units, self.places = vectors[order], places[order]
 
 
 def gap(one: np.ndarray, other: np.ndarray) -> float:
@@ -131,8 +130,7 @@ def similar_groups(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     for dims, count in nodes.groupBy("dims").agg(F.count("*")).collect():  # usually one length
         own = nodes.where(F.col("dims") == dims).drop("dims")
         picked = own.orderBy(F.xxhash64("id")).limit(AXES_ROWS).select("vector").toArrow()
-        sample = matrix(picked["vector"], dims)
-        axes = principal_axes(sample / np.linalg.norm(sample, axis=1, keepdims=True))
+        axes = principal_axes(units(matrix(picked["vector"], dims)))
         joined.append(_joined(own, axes, least, reach, math.ceil(count / SEGMENT)))
     if not joined:
         return vectors.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
@@ -166,9 +164,7 @@ def _joined(nodes: DataFrame, axes: np.ndarray, least: float, reach: float, part
 
     @F.arrow_udf("array<double>")
     def places(vectors: pa.Array) -> pa.Array:
-        units = matrix(vectors, len(shared.value))
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        return pa.array(list(units @ shared.value), pa.list_(pa.float64()))
+        return pa.array(list(units(matrix(vectors, len(shared.value))) @ shared.value), pa.list_(pa.float64()))
 
     cells = F.transform("place", lambda x: F.floor(x / reach))
     placed = nodes.withColumn("place", places("vector")).withColumn("cells", cells)

@@ -19,3 +19,9 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dims)
+
+
+def units(vectors: np.ndarray) -> np.ndarray:
+    """The rows at length 1. Powers of two bring extreme numbers near 1 first, which loses no digit."""
+    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

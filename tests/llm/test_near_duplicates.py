@@ -2,13 +2,14 @@
 
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from phrasekit.llm.common import components
-from phrasekit.llm.near_duplicates import near_duplicates
+from phrasekit.llm.near_duplicates import _across_groups, near_duplicates
 from phrasekit.llm.shingles import BLOCK, shingles, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,3 +87,18 @@ def test_components(spark):
     found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {i: 1 for i in range(1, 41)} | {90: 90, 95: 90, 100: 90}
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_one_stranger_among_many_copies(spark):
+    """A bucket's largest group meets its other rows only: 60,000 rows and one stranger, and each is copied once."""
+    count = 60_000
+    members = spark.range(count + 1).select(
+        F.lit(1).alias("key"), "id", F.when(F.col("id") == count, count).otherwise(0).cast("long").alias("group")
+    )
+    sets = spark.range(count + 1).select(
+        "id", F.lit(100).cast("long").alias("n"), F.when(F.col("id") > count - 3, F.array(F.lit(7))).otherwise(F.array(F.lit(-1))).cast("array<long>").alias("bits")
+    )
+    started = time.monotonic()
+    found = _across_groups(members, sets, 85).collect()
+    assert {tuple(r) for r in found} == {(count - 2, count), (count - 1, count)}
+    assert time.monotonic() - started < 60

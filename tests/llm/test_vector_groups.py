@@ -52,3 +52,11 @@ def test_connected_covers_all_rows_and_columns():
         names[root(int(row))] = root(40 + int(column))
     for row, column in np.argwhere(near):
         assert root(int(row)) == root(40 + int(column))
+
+
+def test_extreme_numbers_spoil_nothing(spark):
+    """Vectors whose squares are too small or too large for doubles link like any others."""
+    far = [[x * scale for x in (3.0, 4.0, 0.1)] for scale in (1.0, 1e-200, 1e200)]
+    rows = [(i, v, 1) for i, v in enumerate([*far, [0.0, 1e-310, 0.0], [0.0, 1e300, 0.0], [5.0, -1.0, 0.0]])]
+    found = {r["id"]: (r["n_links"], r["component_id"]) for r in vector_groups.similar_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
