@@ -52,6 +52,15 @@ QUERY_PHRASES_SCHEMA = T.StructType(
     ]
 )
 
+FORUM_POSTS_SCHEMA = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("forum", T.StringType()),
+        T.StructField("lang", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
 CLUSTER_MODELS_SCHEMA = T.StructType(
     [
         T.StructField("model_id", T.LongType()),
@@ -68,6 +77,7 @@ SCHEMAS = {
     "phrase_embeddings": PHRASE_EMBEDDINGS_SCHEMA,
     "encoder_vectors": ENCODER_VECTORS_SCHEMA,
     "query_phrases": QUERY_PHRASES_SCHEMA,
+    "forum_posts": FORUM_POSTS_SCHEMA,
     "cluster_models": CLUSTER_MODELS_SCHEMA,
 }
 
