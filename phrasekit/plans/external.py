@@ -3,9 +3,9 @@
 * external_kmeans_compare: Spark ML k-means with the model's k from ten
   seeded random starts (``k-means||`` seeding); the start with the lowest
   training cost is kept.
-* hierarchical_compare: Spark ML bisecting k-means, a divisive hierarchy cut
-  at the model's k. Exact Ward or complete-linkage agglomeration needs the
-  whole pair matrix in one process, so the divisive hierarchy stands in.
+* hierarchical_compare: Ward's merging hierarchy cut at the model's k. For a
+  cosine model it merges unit vectors, whose squared distance is twice their
+  cosine distance.
 
 Both score agreement with the model's assignment by Rand, adjusted Rand and
 NMI on the cluster x cluster contingency table (k x k rows).
@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.vectors import unit
 from ..operators import cluster_eval as ce
+from ..operators.ward import ward_clusters
 from ..session import materialized
 from .clustering import DEFAULT_MODEL, assigned_vectors, model_of
 
@@ -56,11 +58,10 @@ def external_kmeans_compare(spark: SparkSession, data_dir: str, model_id: int =
 
 def hierarchical_compare(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL,
                          seed: int = 42) -> DataFrame:
-    """Agreement of the model's clusters with a divisive (bisecting) hierarchy cut at the same k."""
-    from pyspark.ml.clustering import BisectingKMeans
-
+    """Agreement of the model's clusters with Ward's merging hierarchy cut at the same k."""
     model = model_of(spark, data_dir, model_id)
-    feats = _features(materialized(assigned_vectors(spark, data_dir, model, ["vec_id", "embedding"]), "assigned"))
-    measure = "cosine" if model.metric == "cosine" else "euclidean"
-    fitted = BisectingKMeans(k=model.k, seed=seed, distanceMeasure=measure, predictionCol="reference").fit(feats)
-    return _scores(fitted.transform(feats), "bisecting", model.k, f"measure={measure}")
+    rows = assigned_vectors(spark, data_dir, model, ["vec_id", "embedding"])
+    if model.metric == "cosine":
+        rows = rows.withColumn("embedding", unit(F.col("embedding")))
+    found = ward_clusters(rows, [model.k], ["vec_id", "cluster"], seed=seed)
+    return _scores(found.withColumn("reference", F.col("clusters")[0]), "ward", model.k, f"measure={model.metric}")
