@@ -16,7 +16,7 @@ from ..functions.vectors import PHRASE_DIM
 from ..operators import geometry as geo
 from ..operators.sampling import mark_smallest
 from ..operators.silhouette import euclidean_silhouette_values, mean_silhouette
-from ..session import materialized
+from ..session import materialized, new_work_path
 from ..sources.tables import read_table
 from ..sources.vectors import PARSED_VECTORS_CTE, labelled_vectors, valid_phrase_vectors
 
@@ -30,12 +30,14 @@ def class_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.class_centroids(labelled(spark, data_dir), PHRASE_DIM)
 
 
-def class_intra_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.class_intra_distance(labelled(spark, data_dir), PHRASE_DIM)
+def class_intra_distance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean distance of each label's vectors to their mean; also written as a CSV table."""
+    return write_spreads(geo.class_intra_distance(labelled(spark, data_dir), PHRASE_DIM), _folder(spark, out_dir))
 
 
-def class_centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.class_centroid_distances(labelled(spark, data_dir), PHRASE_DIM)
+def class_centroid_distances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distance between every two label means; also written as a square CSV table."""
+    return write_mean_distances(geo.class_centroid_distances(labelled(spark, data_dir), PHRASE_DIM), _folder(spark, out_dir))
 
 
 def component_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,34 +65,62 @@ def per_class_silhouette(values: DataFrame) -> DataFrame:
     return per.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def silhouette_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean Euclidean silhouette per label, position 1 for the best separated label."""
-    return per_class_silhouette(class_silhouette_values(labelled(spark, data_dir)))
+def silhouette_by_class(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean Euclidean silhouette per label, position 1 for the best separated label; also written as a CSV table."""
+    return write_silhouettes(per_class_silhouette(class_silhouette_values(labelled(spark, data_dir))), _folder(spark, out_dir))
 
 
-def class_geometry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per label: rows, mean silhouette, spread and nearest other label by mean vector."""
+def class_geometry_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per label: rows, mean silhouette, spread and nearest other label by mean vector.
+
+    The three tables behind it are written to ``out_dir``, a new work folder by default.
+    """
     lv = materialized(labelled(spark, data_dir), "labelled")
-    sil = per_class_silhouette(class_silhouette_values(lv)).select("label", "n", "silhouette_mean")
-    intra = geo.class_intra_distance(lv, PHRASE_DIM)
+    sil, intra, _ = write_class_geometry_tables(lv, _folder(spark, out_dir))
+    sil = sil.select("label", "n", "silhouette_mean")
     near = geo.nearest_other_class(lv, PHRASE_DIM)
     out = sil.join(intra, "label").join(near, "label", "left")
     return out.select("label", "n", "silhouette_mean", "intra_mean_distance", "nearest_label", "nearest_distance")
 
 
-def write_class_geometry_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the per-class silhouette, intra-class distance and class mean distance matrix as CSV."""
-    lv = materialized(labelled(spark, data_dir), "labelled")
-    per_class_silhouette(class_silhouette_values(lv)).orderBy(F.desc("silhouette_mean"), "label").select(
-        "label", "silhouette_mean"
-    ).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/silhouette_by_class")
-    geo.class_intra_distance(lv, PHRASE_DIM).orderBy("label").coalesce(1).write.mode("overwrite").option(
-        "header", True
-    ).csv(f"{out_dir}/intra_class_distance")
-    dist = geo.class_centroid_distances(lv, PHRASE_DIM)
-    labels = sorted(r[0] for r in dist.select("label_b").distinct().collect())
-    square = dist.groupBy("label_a").pivot("label_b", labels).agg(F.first("distance")).orderBy("label_a")
-    square.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/class_centroid_distances")
+def _folder(spark: SparkSession, out_dir: str | None) -> str:
+    return out_dir or new_work_path(spark, "class-geometry")
+
+
+def _write_csv(df: DataFrame, path: str) -> None:
+    """A small table, a row for each label, as one CSV file."""
+    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
+def write_silhouettes(found: DataFrame, out_dir: str) -> DataFrame:
+    """Write the silhouettes per label, best first, and return them."""
+    found = materialized(found, "silhouettes")
+    _write_csv(found.orderBy(F.desc("silhouette_mean"), "label").select("label", "silhouette_mean"), f"{out_dir}/silhouette_by_class")
+    return found
+
+
+def write_spreads(found: DataFrame, out_dir: str) -> DataFrame:
+    """Write the spread of each label, and return it."""
+    _write_csv(found.orderBy("label"), f"{out_dir}/intra_class_distance")
+    return found
+
+
+def write_mean_distances(found: DataFrame, out_dir: str) -> DataFrame:
+    """Write the distances between label means with labels as rows and columns, and return them in long form."""
+    found = materialized(found, "mean_distances")
+    labels = sorted(r[0] for r in found.select("label_b").distinct().collect())
+    square = found.groupBy("label_a").pivot("label_b", labels).agg(F.first("distance")) if labels else found.select("label_a")
+    _write_csv(square.orderBy("label_a"), f"{out_dir}/class_centroid_distances")
+    return found
+
+
+def write_class_geometry_tables(lv: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the silhouettes, spreads and distances of the labels as CSV tables, and return them."""
+    return (
+        write_silhouettes(per_class_silhouette(class_silhouette_values(lv)), out_dir),
+        write_spreads(geo.class_intra_distance(lv, PHRASE_DIM), out_dir),
+        write_mean_distances(geo.class_centroid_distances(lv, PHRASE_DIM), out_dir),
+    )
 
 
 def draw_sample(df: DataFrame, size: int, seed: int, id_col: str = "vec_id", purpose: str = "sample") -> DataFrame:

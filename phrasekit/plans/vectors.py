@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 
 from ..functions.text import dedup_key_column
 from ..functions.vectors import PHRASE_DIM, l2_normalize as l2_normalize_column, norm
+from ..session import new_work_path
 from ..sources.tables import read_table
-from ..sources.vectors import rejected_phrase_vectors, valid_phrase_vectors, write_vector_tables
+from ..sources.vectors import load_phrase_vectors, rejected_phrase_vectors, write_vector_tables
 
 
 def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "phrase_embeddings")
 
 
-def load_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-formed phrase vectors as ``array<double>``; other columns unchanged."""
-    return valid_phrase_vectors(phrases(spark, data_dir))
+def load_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Well-formed phrase vectors as ``array<double>``; other columns unchanged.
+
+    They are written to ``typed`` in ``out_dir``, a new work folder by default, and read back; the other rows go to
+    ``quarantine`` beside it, with the reason.
+    """
+    out_dir = out_dir or new_work_path(spark, "phrase-vectors")
+    write_loaded_vectors(spark, data_dir, f"{out_dir}/typed", f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/typed")
 
 
 def vector_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +44,7 @@ def write_loaded_vectors(spark: SparkSession, data_dir: str, typed_path: str, qu
 
 def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid vector scaled to unit length (zero vectors stay zero), with its norm before."""
-    v = load_vectors(spark, data_dir)
+    v = load_phrase_vectors(spark, data_dir)
     return v.select(
         "vec_id",
         l2_normalize_column(F.col("embedding"), dim=PHRASE_DIM).alias("embedding"),
@@ -47,7 +54,7 @@ def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_vector(spark: SparkSession, data_dir: str, dim: int = PHRASE_DIM) -> DataFrame:
     """Each valid vector spread into columns ``e_1 .. e_dim``."""
-    v = load_vectors(spark, data_dir)
+    v = load_phrase_vectors(spark, data_dir)
     return v.select("vec_id", "label", *[F.col("embedding")[i].alias(f"e_{i + 1}") for i in range(dim)])
 
 

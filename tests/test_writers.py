@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from phrasekit.plans import geometry, kmeans, text, vectors
+from phrasekit.plans import classes, geometry, kmeans, text, vectors
 from phrasekit.sources.models import read_model_json
 
 
@@ -16,12 +16,21 @@ def tiny():
 
 def test_vector_tables(spark, tiny):
     out = tempfile.mkdtemp(prefix="vector-tables-")
-    vectors.write_loaded_vectors(spark, tiny, f"{out}/typed", f"{out}/quarantine")
+    found = vectors.load_vectors(spark, tiny, out)
     typed = spark.read.parquet(f"{out}/typed")
     rejected = spark.read.parquet(f"{out}/quarantine")
     raw = spark.read.parquet(os.path.join(tiny, "phrase_embeddings.parquet"))
     assert dict(typed.dtypes)["embedding"] == "array<double>"
-    assert typed.count() + rejected.count() == raw.count()
+    assert found.count() == typed.count() and typed.count() + rejected.count() == raw.count()
+    assert rejected.where("reason is null").isEmpty()
+
+
+def test_posts_are_loaded_once(spark, tiny):
+    """A second run over the same records, as after a stop, adds none."""
+    target = tempfile.mkdtemp(prefix="posts-") + "/posts"
+    first = text.ingest_posts(spark, tiny, target).count()
+    assert text.ingest_posts(spark, tiny, target).count() == first
+    assert first == spark.read.parquet(os.path.join(tiny, "user_posts.parquet")).select("rec_id").distinct().count()
 
 
 def test_phrase_table(spark, tiny):
@@ -33,16 +42,39 @@ def test_phrase_table(spark, tiny):
 
 def test_class_geometry_tables(spark, tiny):
     out = tempfile.mkdtemp(prefix="geometry-")
-    geometry.write_class_geometry_tables(spark, tiny, out)
+    report = geometry.class_geometry_report(spark, tiny, out)
     sil = spark.read.option("header", True).csv(f"{out}/silhouette_by_class").collect()
     values = [float(r["silhouette_mean"]) for r in sil]
     assert values == sorted(values, reverse=True)
     square = spark.read.option("header", True).csv(f"{out}/class_centroid_distances")
     labels = [r["label_a"] for r in square.collect()]
-    assert sorted(square.columns[1:]) == sorted(labels)
+    assert sorted(square.columns[1:]) == sorted(labels) == sorted(r["label"] for r in report.collect())
     assert spark.read.option("header", True).csv(f"{out}/intra_class_distance").count() == len(labels)
 
 
+def test_single_class_tables(spark, tiny):
+    out = tempfile.mkdtemp(prefix="geometry-")
+    jobs = {
+        "silhouette_by_class": geometry.silhouette_by_class,
+        "intra_class_distance": geometry.class_intra_distance,
+        "class_centroid_distances": geometry.class_centroid_distances,
+    }
+    for name, job in jobs.items():
+        found = job(spark, tiny, out)
+        labels = found.select(found.columns[0] if name != "silhouette_by_class" else "label").distinct().count()
+        assert spark.read.option("header", True).csv(f"{out}/{name}").count() == labels
+
+
+def test_forest_tables(spark, tiny):
+    out = tempfile.mkdtemp(prefix="forest-")
+    per_class = classes.supervised_classification(spark, tiny, num_trees=3, out_dir=out).collect()
+    cells = spark.read.json(f"{out}/confusion").collect()
+    hits = sum(r["n"] for r in cells if r["true_label"] == r["predicted_label"])
+    accuracy = spark.read.json(f"{out}/averages").first()["accuracy"]
+    assert sum(r["n"] for r in cells) == sum(r["support"] for r in per_class)
+    assert abs(accuracy - hits / sum(r["n"] for r in cells)) < 1e-12
+
+
 def test_train_and_save_reloads_same_model(spark, tiny):
     out = tempfile.mkdtemp(prefix="model-")
     res = kmeans.train_and_save(spark, tiny, out)
