@@ -59,6 +59,12 @@ class Numbers(NamedTuple):
         return np.where(self.hashes[at] == hashes, self.numbers[at], -1)
 
 
+def word_hashes(hashes: np.ndarray, langs: list[str]) -> np.ndarray:
+    """Hashes of words of the given languages, which differ from those of the same words in other ones."""
+    seeds = {lang: int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in set(langs)}
+    return mix(hashes ^ np.array([seeds[lang] for lang in langs], np.uint64))
+
+
 def phrase_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of the phrases of ``size`` words that start at each word."""
     if size == 1:
@@ -136,7 +142,7 @@ def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _counter(size: int, known_words: Numbers | None, known_starts: Numbers | None) -> Callable:
-    """A function that counts the phrases of ``size`` words in batches of texts: (lang, phrase, n, hash).
+    """A function that counts the phrases of ``size`` words in batches of texts: (lang, phrase, n).
 
     A phrase is left out if its first or last ``size`` - 1 words are known to be too rare. Among single words, the
     empty phrase stands for all words together.
@@ -149,13 +155,10 @@ def _counter(size: int, known_words: Numbers | None, known_starts: Numbers | Non
             return
         white = np.concatenate(((data == 32) | (data == 10), [True]))
         ends = np.flatnonzero(white[1:] & ~white[:-1]) + 1
-        seed = np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), np.uint64)
-        hashes = mix(hashes ^ seed)
+        hashes = word_hashes(hashes, [lang])
         if size == 1:
             places, counts = runs(hashes)
-            found = hashes[places]
-            total = [pa.array([value], kind) for value, kind in ((lang, "string"), ("", "string"), (len(starts), "int64"), (0, "int64"))]
-            yield pa.RecordBatch.from_arrays(total, ["lang", "phrase", "n", "hash"])
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": [""], "n": [len(starts)]})
         else:
             piece = np.searchsorted(np.flatnonzero(data == 10), starts)
             at = np.flatnonzero(piece[size - 1 :] == piece[: len(piece) - size + 1])
@@ -164,16 +167,15 @@ def _counter(size: int, known_words: Numbers | None, known_starts: Numbers | Non
                 at = at[(shorter[at] >= 0) & (shorter[at + 1] >= 0)]
             joined = phrase_hashes(hashes, size)[at]
             places, counts = tile_counts(shorter[at], known_words.of(hashes[at + size - 1]), joined)
-            places, found = at[places], joined[places]
+            places = at[places]
         for i in range(0, len(places), 1 << 16):
             part = places[i : i + (1 << 16)]
             columns = [
                 pa.repeat(lang, len(part)),
                 _texts(data, starts[part], ends[part + size - 1]),
                 pa.array(counts[i : i + len(part)], pa.int64()),
-                pa.array(found[i : i + len(part)].view(np.int64)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n", "hash"])
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in chunks(batches):
@@ -182,24 +184,37 @@ def _counter(size: int, known_words: Numbers | None, known_starts: Numbers | Non
     return counted
 
 
-def numbered(phrases: DataFrame, most: int = NUMBERED) -> Numbers:
-    """Numbers for the most frequent of the phrases (lang, n, hash), ``most`` at most: by language, then frequency."""
+def numbered(phrases: DataFrame, size: int, most: int = NUMBERED) -> Numbers:
+    """Numbers for the most frequent of the phrases (lang, phrase, n) of ``size`` words, ``most`` at most.
+
+    They go by language, then by frequency.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, _ = words("\n".join(batch["phrase"].to_pylist()).encode())
+            langs = [lang for lang in batch["lang"].to_pylist() for _ in range(size)]
+            found = phrase_hashes(word_hashes(hashes, langs), size)[::size]
+            columns = [batch["group"], batch["n"], pa.array(found.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["group", "n", "hash"])
+
     level = F.floor(4 * F.log2("n")).cast("int")
     sizes = sorted(phrases.groupBy(level.alias("level")).count().collect(), reverse=True)
     totals = np.cumsum([size for _, size in sizes])
     levels = [row["level"] for row, total in zip(sizes, totals, strict=True) if total <= most]
     kept = phrases.where(level >= levels[-1]) if levels else phrases.limit(0)
-    table = kept.select(F.xxhash64("lang").alias("lang"), "n", "hash").toArrow()
-    lang, n, hashes = (table[name].to_numpy() for name in ("lang", "n", "hash"))
+    kept = kept.select("lang", "phrase", "n", F.xxhash64("lang").alias("group"))
+    table = kept.mapInArrow(hashed, "`group` long, n long, hash long").toArrow()
+    group, n, hashes = (table[name].to_numpy() for name in ("group", "n", "hash"))
     hashes = hashes.astype(np.int64).view(np.uint64)
     ranks = np.empty(len(hashes), np.int64)
-    ranks[np.lexsort((hashes, -n, lang))] = np.arange(len(hashes))
+    ranks[np.lexsort((hashes, -n, group))] = np.arange(len(hashes))
     order = np.argsort(hashes)
     return Numbers(hashes[order], ranks[order], len(levels) == len(sizes))
 
 
 def frequent_phrases(texts: DataFrame, longest: int, min_count: int, most: int = NUMBERED) -> list[DataFrame]:
-    """Phrases (lang, phrase, n, hash) of 1, 2, ... ``longest`` words that occur ``min_count`` times or more in ``texts``.
+    """Phrases (lang, phrase, n) of 1, 2, ... ``longest`` words that occur ``min_count`` times or more in ``texts``.
 
     Among the single words, the empty phrase counts all words of a language.
     """
@@ -210,11 +225,11 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int, most: int =
         def counted(batches: Iterator[pa.RecordBatch], size: int = size, handed=handed) -> Iterator[pa.RecordBatch]:
             return _counter(size, *handed.value)(batches)
 
-        counts = texts.mapInArrow(counted, "lang string, phrase string, n long, hash long").groupBy("lang", "phrase")
-        counts = counts.agg(F.sum("n").alias("n"), F.min("hash").alias("hash"))
+        counts = texts.mapInArrow(counted, "lang string, phrase string, n long")
+        counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
         found.append(written(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrases"))
         if size < longest:
-            known_starts = numbered(found[-1].where("phrase <> ''"), most)
+            known_starts = numbered(found[-1].where("phrase <> ''"), size, most)
             known_words = known_words or known_starts
     return found
 
