@@ -287,8 +287,14 @@ def collocations(
     scored = scored.withColumn("score", F.expr("2000000 * cast(a as decimal(20)) div (l + r)"))
     scored = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("lowest"))
 
+    scored = written(scored.select("lang", "phrase", "a", "lowest.*", F.expr("lowest.score div 1000 as level")), "scores")
+
+    # Only the score levels that the best phrases reach are ranked.
+    above = Window.partitionBy("lang").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = scored.groupBy("lang", "level").agg(F.count("*").alias("size")).withColumn("before", F.sum("size").over(above))
+    levels = levels.where(F.coalesce("before", F.lit(0)) < best).select("lang", "level")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.select("lang", "phrase", "a", "lowest.*").withColumn("rank", F.row_number().over(order))
+    ranked = scored.join(levels, ["lang", "level"]).withColumn("rank", F.row_number().over(order))
     totals = single.where("phrase = ''").select("lang", "n")
     return ranked.where(F.col("rank") <= best).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
