@@ -36,9 +36,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials in their texts replaced by the name of their kind."""
+    """All documents, with credentials in their texts replaced by the name of their kind; ``n_chars``, if there, follows."""
     small_batches(spark)
     clean = docs.withColumn("text", redacted(F.col("text")))
+    if "n_chars" not in docs.columns:
+        return clean
     length = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars")
     return clean.withColumn("n_chars", length)
 
