@@ -42,3 +42,14 @@ def test_stages(spark, tmp_path):
     secret = spark.read.parquet(f"{tmp_path}/2").where("doc_id = 1003").first()
     assert (secret["text"], secret["n_chars"]) == ("the [assign] here", len("the [assign] here"))
     assert corpus_pipeline.run(spark, str(tmp_path)).agg(F.sum("length")).first() == docs.agg(F.sum("length")).first()
+
+
+def test_no_documents_and_fewer_columns(spark, tmp_path):
+    """Empty tables pass every stage; documents need no columns but their id and text."""
+    folder = str(tmp_path)
+    none = spark.createDataFrame([], "doc_id long, text string")
+    none.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    with pytest.warns(UserWarning, match="no documents with labels"):
+        assert corpus_pipeline.run(spark, folder).count() == 0
+    assert corpus_pipeline.redact_secrets(spark, none, folder).columns == ["doc_id", "text"]
