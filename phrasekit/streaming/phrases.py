@@ -4,68 +4,88 @@ Each micro-batch of new ``user_posts`` files is cleaned and split into
 phrases exactly as the batch job does. The first arrival of every
 near-duplicate key wins: inside a micro-batch the phrase that arrived first
 (``ingested_at``, then record, post and sentence order) is kept, and a key
-already present in the table from an earlier micro-batch is not written
-again. Re-delivered records (same ``rec_id``) are dropped by the stream's own
-state, however late they come.
+seen in an earlier micro-batch is not written again. So re-delivered records
+add nothing, however late they come.
 
-Every micro-batch writes its rows into its own ``batch_id=N`` folder with
-overwrite, and reads only the folders of earlier batches, so a micro-batch
-replayed after a stop rewrites the same rows: no loss and no duplicates.
+The keys seen are the stream's own state, spread over the shuffle partitions
+and kept on disk by RocksDB: a micro-batch looks up its own keys and never
+reads the table. The table is written by the Parquet file sink, whose commit
+log together with the checkpoint makes every row land exactly once.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from ..functions import text as tx
-from ..plans.text import keep_first_per_key, phrases_of_records
-from ..session import new_work_path, path_exists
+from ..plans.text import phrases_of_records
+from ..session import new_work_path
 from ..sources.tables import USER_POSTS_SCHEMA
 from .assign import table_stream
 
 PHRASE_SCHEMA = (
     "ingested_at timestamp, rec_id bigint, post_pos int, sent_pos int, user string, frase string, "
-    "label string, dedup_key string, batch_id bigint"
+    "label string, dedup_key string"
 )
+#: Columns that tell which of two phrases arrived first.
+ARRIVAL = ["ingested_at", "rec_id", "post_pos", "sent_pos"]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _earlier_keys(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """Keys written by micro-batches before this one; None before the first."""
-    if batch_id == 0 or not path_exists(spark, table):
-        return None
-    return spark.read.schema(PHRASE_SCHEMA).parquet(table).where(F.col("batch_id") < batch_id).select("dedup_key")
 
+def first_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first arrival of each key within each batch of rows, so that a frequent key is not shuffled row by row."""
+    for batch in batches:
+        order = pc.sort_indices(batch, sort_keys=[(name, "ascending") for name in ARRIVAL])
+        keys = batch["dedup_key"].take(order).dictionary_encode().indices
+        _, first = np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)
+        yield batch.take(order.take(pa.array(first)))
 
-def phrase_batch_writer(out_dir: str, min_chars: int = tx.MIN_CHARS):
-    """The ``foreachBatch`` function that appends one micro-batch of phrases of new records."""
-    table = os.path.join(out_dir, "phrases")
 
-    def write(records: DataFrame, batch_id: int) -> None:
-        records = records.persist()  # the stream's state is read once for both uses
-        phrases = phrases_of_records(records, min_chars).join(records.select("rec_id", "ingested_at"), "rec_id")
-        first = keep_first_per_key(phrases, ["ingested_at", "rec_id", "post_pos", "sent_pos"],
-                                   ["user", "frase", "label"]).drop("dup_count")
-        keys = _earlier_keys(records.sparkSession, table, batch_id)
-        if keys is not None:
-            first = first.join(keys, "dedup_key", "left_anti")
-        out = first.select("ingested_at", "rec_id", "post_pos", "sent_pos", "user", "frase", "label", "dedup_key")
-        out.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
-        records.unpersist()
+class FirstArrival(StatefulProcessor):
+    """Passes on the first row of a key that was never seen before, and remembers the key."""
 
-    return write
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seen boolean")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        if not self.seen.exists():
+            self.seen.update((True,))
+            yield min(rows, key=lambda row: [row[name] for name in ARRIVAL])
+
+    def close(self) -> None:
+        pass
+
+
+def first_phrases(records: DataFrame, min_chars: int = tx.MIN_CHARS) -> DataFrame:
+    """Phrases of a stream of raw records, each near-duplicate key once."""
+    columns = [field.split()[0] for field in PHRASE_SCHEMA.split(", ")]
+    phrases = phrases_of_records(records, min_chars, carry=["ingested_at"]).select(columns)
+    firsts = phrases.mapInArrow(first_of_batch, PHRASE_SCHEMA)
+    return firsts.groupBy("dedup_key").transformWithState(FirstArrival(), PHRASE_SCHEMA, "Append", "None")
 
 
 def run_phrase_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, files_per_trigger: int = 1):
+                      available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Start (or resume) the phrase stream over ``user_posts`` files; returns the query."""
     posts = table_stream(spark, data_dir, "user_posts", USER_POSTS_SCHEMA, files_per_trigger)
-    posts = posts.dropDuplicates(["rec_id"])
-    w = posts.writeStream.foreachBatch(phrase_batch_writer(out_dir)).option("checkpointLocation", checkpoint_dir)
+    w = first_phrases(posts).writeStream.format("parquet").outputMode("append")
+    w = w.option("checkpointLocation", checkpoint_dir).option("path", os.path.join(out_dir, "phrases"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings it starts with
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def phrase_dataset_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,17 @@ def test_phrase_stream_keys_unique_and_replay_safe(spark, odd_dir):
     assert spark.read.schema(PHRASE_SCHEMA).parquet(os.path.join(out, "phrases")).count() == n
 
 
+def test_phrase_stream_keeps_what_the_batch_job_keeps(spark, odd_dir):
+    """All records of a file arrive together, so the first arrival per key can be told from the whole table."""
+    from phrasekit.plans.text import distinct_records, keep_first_per_key, phrases_of_records, raw_posts
+    from phrasekit.streaming.phrases import ARRIVAL, phrase_dataset_stream
+
+    phrases = phrases_of_records(distinct_records(raw_posts(spark, odd_dir)), carry=["ingested_at"])
+    want = keep_first_per_key(phrases, ARRIVAL, ["user", "frase", "label"]).drop("dup_count")
+    got = phrase_dataset_stream(spark, odd_dir)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.select(got.columns).collect()), key=repr)
+
+
 def _deliver(df, folder, name):
     """Add the rows to a folder table as one more file, named as Spark names its files."""
     df.coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
