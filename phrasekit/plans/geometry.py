@@ -16,6 +16,7 @@ from ..functions.vectors import PHRASE_DIM
 from ..operators import geometry as geo
 from ..operators.sampling import mark_smallest
 from ..operators.silhouette import euclidean_silhouette_values, mean_silhouette
+from ..operators.silhouette_estimate import estimate
 from ..session import materialized, new_work_path
 from ..sources.tables import read_table
 from ..sources.vectors import PARSED_VECTORS_CTE, labelled_vectors, valid_phrase_vectors
@@ -56,6 +57,16 @@ def silhouette_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_silhouette(vals).select("silhouette", F.col("rows").alias("rows_used"))
 
 
+def silhouette_estimate(spark: SparkSession, data_dir: str, scored: int = 5000, seed: int = 42) -> DataFrame:
+    """Mean Euclidean silhouette of the labels from ``scored`` rows at most, each compared with all rows.
+
+    The exact mean lies within ``error_bound`` of it in at least 95 of 100 cases.
+    """
+    rows = materialized(labelled(spark, data_dir), "labelled")
+    found = estimate(rows, draw_sample(rows, scored, seed, purpose="estimate"), "label", "embedding")
+    return spark.createDataFrame([found], "silhouette double, error_bound double, rows long, scored_rows long")
+
+
 def per_class_silhouette(values: DataFrame) -> DataFrame:
     per = values.groupBy(F.col("group").alias("label")).agg(
         F.avg("s").alias("silhouette_mean"), F.count(F.lit(1)).alias("n")
