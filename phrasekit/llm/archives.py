@@ -16,6 +16,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -174,9 +175,10 @@ def stored_at(file, member: tuple[int, int, int]) -> int:
 # Spark jobs
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, limit: int = PACKAGE_BYTES) -> DataFrame:
     """Write pages (record_id, url, payload, ...) to packages in a folder; one row (path, records) for each package.
 
+    A task starts another package when one exceeds ``limit`` bytes.
     Names are drawn anew by each attempt of a task, and the list is written once: packages of lost or repeated
     attempts are never listed.
     """
@@ -188,7 +190,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             store, at = _filesystem(path)
             store.create_dir(at.rpartition("/")[0], recursive=True)
             with store.open_output_stream(at) as stream:
-                count = write_package(stream, _chained(first, pages))
+                count = write_package(stream, chain([first], pages), limit)
             yield pa.RecordBatch.from_pydict({"path": [path], "records": pa.array([count], pa.int64())})
 
     columns = ["record_id", "url", "record_type", "refers_to", "payload", "payload_digest", "payload_bytes"]
@@ -199,11 +201,6 @@ def _slices(batch: pa.RecordBatch, rows: int = 64) -> Iterator[pa.RecordBatch]:
     return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
 
 
-def _chained(first: dict, rest: Iterator[dict]) -> Iterator[dict]:
-    yield first
-    yield from rest
-
-
 def read_archives(packages: DataFrame) -> DataFrame:
     """All records of the packages in column ``path``, as ``RECORDS``; payloads of revisits are null."""
 
