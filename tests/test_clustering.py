@@ -160,3 +160,16 @@ def test_fit_labels_are_from_the_last_assignment(spark, blobs):
     want = np.argmin(((x[:, None, :] - c[None, :, :]) ** 2).sum(-1), axis=1)
     assert [before[i] for i in range(len(x))] == want.tolist()
     assert sorted(after) == sorted(before)
+
+
+def test_fits_share_their_steps(spark, blobs, monkeypatch):
+    x = blobs[0] if isinstance(blobs, tuple) else blobs
+    df = spark.createDataFrame([(i, [float(e) for e in v]) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    alone = [km.fit(df, k, "euclidean", dim=3) for k in (2, 3, 5)]
+    passes, stats = [], km._cluster_stats
+    monkeypatch.setattr(km, "_cluster_stats", lambda *args: passes.append(1) or stats(*args))
+    together = km.fit_each(df, [2, 3, 5], "euclidean", dim=3)
+    assert len(passes) == max(r.n_iter for r in alone)
+    for one, other in zip(alone, together, strict=True):
+        assert (one.n_iter, one.sizes) == (other.n_iter, other.sizes)
+        assert np.allclose(one.centroids, other.centroids)
