@@ -2,10 +2,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from phrasekit.operators import cluster_eval as ce
 from phrasekit.operators import kmeans as km
-from phrasekit.operators.silhouette import mean_silhouette, silhouette_values
+from phrasekit.operators.assign import assign
+from phrasekit.operators.silhouette import cosine_silhouette_values, mean_silhouette, silhouette_values
+from phrasekit.sources.models import ClusterModel
 
 
 def _frame(spark, x, groups=None, labels=None):
@@ -173,3 +176,21 @@ def test_fits_share_their_steps(spark, blobs, monkeypatch):
     for one, other in zip(alone, together, strict=True):
         assert (one.n_iter, one.sizes) == (other.n_iter, other.sizes)
         assert np.allclose(one.centroids, other.centroids)
+
+
+def test_fits_are_scored_together(spark, monkeypatch):
+    """Distances and silhouettes of all fits come from two passes, and equal those of each fit's own assignment."""
+    draw = np.random.default_rng(4)
+    rows = [(i, (draw.normal(size=3) + 4 * np.eye(3)[i % 3]).tolist()) for i in range(90)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    passes, stats = [], km._cluster_stats
+    monkeypatch.setattr(km, "_cluster_stats", lambda *args: passes.append(1) or stats(*args))
+    fits = km.fit_each(df, [1, 2, 3], dim=3, scored=True)
+    assert len(passes) == max(r.n_iter for r in fits) + 1
+    for fit in fits:
+        placed = assign(df, ClusterModel(fit.centroids, "cosine"))
+        assert fit.placed_inertia == pytest.approx(placed.agg(F.sum("distance")).first()[0])
+        if len(fit.centroids) > 1:
+            values = cosine_silhouette_values(placed, "vec_id", "cluster", "embedding", 3)
+            assert fit.silhouette == pytest.approx(values.agg(F.avg("s")).first()[0])
+    assert fits[0].silhouette is None and {type(f.placed_inertia) for f in fits} | {type(fits[1].silhouette)} == {float}
