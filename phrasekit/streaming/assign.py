@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.vectors import PHRASE_DIM, is_all_zero, parse_vector_text, vector_text_reason
+from ..functions.vectors import PHRASE_DIM, is_all_zero, vector_text_reason, with_parsed_vector
 from ..operators.assign import assign
 from ..session import new_work_path
 from ..sources.models import ClusterModel, load_model
@@ -29,41 +29,41 @@ from ..sources.tables import QUERY_PHRASES_SCHEMA, table_path
 ASSIGN_SCHEMA = "query_id bigint, cluster int, distance double, arrived_at timestamp"
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
+#: Size of the files that one micro-batch takes: each costs a fixed time, so many small files share one.
+BATCH_BYTES = 128 << 20
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``data_dir`` read as a stream, with the declared schema.
 
     The table is one Parquet file or a folder of them, whatever their names; files that appear in the folder later are
-    picked up as they arrive.
+    picked up as they arrive. A micro-batch takes ``files_per_trigger`` files, by default as many as make up ``BATCH_BYTES``.
     """
     path = table_path(data_dir, name)
     # A stream's plain path must be a folder; as a pattern that only this name fits, it may be a file as well.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(pattern)
-    )
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(pattern)
 
 
-def message_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """``query_phrases`` read as a stream of new files, with its declared schema."""
     return table_stream(spark, data_dir, "query_phrases", QUERY_PHRASES_SCHEMA, files_per_trigger)
 
 
 def assignments(messages: DataFrame, model: ClusterModel) -> DataFrame:
     """Distinct usable messages with their nearest cluster and distance."""
-    parsed = messages.select(
-        "query_id", parse_vector_text(F.col("embedding"), PHRASE_DIM).alias("embedding"), "arrived_at")
-    usable = parsed.where(F.col("embedding").isNotNull() & ~is_all_zero(F.col("embedding"), PHRASE_DIM))
+    parsed = with_parsed_vector(messages.select("query_id", "embedding", "arrived_at"), "embedding", "vector", PHRASE_DIM)
+    usable = parsed.where(F.col("vector").isNotNull() & ~is_all_zero(F.col("vector"), PHRASE_DIM))
     first = usable.dropDuplicates(["query_id"])
-    return assign(first, model).select("query_id", "cluster", "distance", "arrived_at")
+    return assign(first, model, "vector").select("query_id", "cluster", "distance", "arrived_at")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Messages whose vector cannot be used, with ``reason`` null/length/parse/zero."""
-    reason = vector_text_reason(F.col("embedding"), PHRASE_DIM)
-    parsed = parse_vector_text(F.col("embedding"), PHRASE_DIM)
-    why = F.when(reason.isNotNull(), reason).when(is_all_zero(parsed, PHRASE_DIM), F.lit("zero"))
+    messages = with_parsed_vector(messages, "embedding", "vector", PHRASE_DIM)
+    reason = vector_text_reason(F.col("embedding"), PHRASE_DIM, F.col("vector"))
+    why = F.coalesce(reason, F.when(is_all_zero(F.col("vector"), PHRASE_DIM), F.lit("zero")))
     return messages.select("query_id", why.alias("reason"), F.col("embedding").alias("embedding_text"),
                            "arrived_at").where(F.col("reason").isNotNull())
 

@@ -1,8 +1,12 @@
 """Steps whose cost must not grow with copies of an expression, files or tasks."""
 
+import os
+import tempfile
+
 from pyspark.sql import functions as F
 
 from phrasekit.functions.vectors import with_parsed_vector
+from phrasekit.operators import assign
 
 
 def _plan(df) -> str:
@@ -15,3 +19,15 @@ def test_a_vector_text_is_read_once_whatever_uses_the_vector(spark):
     used = vectors.select(F.transform("v", lambda x: x * 2).alias("v"), F.size("v").alias("n"))
     assert sorted(r["v"] for r in used.collect()) == [[1.0, 2.0], [3.0, -4.0]]
     assert _plan(used).count("from_json") == 1
+
+
+def test_small_message_files_share_a_micro_batch(spark, odd_dir):
+    from phrasekit.sources.tables import read_table
+    from phrasekit.streaming.assign import run_assign_stream
+
+    base = tempfile.mkdtemp(prefix="small-messages-test-")
+    for name, files in (("query_phrases", 5), ("cluster_models", 1)):
+        read_table(spark, odd_dir, name).repartition(files).write.parquet(os.path.join(base, f"{name}.parquet"))
+    for query in run_assign_stream(spark, base, os.path.join(base, "out"), os.path.join(base, "ckpt")):
+        query.awaitTermination()
+        assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
