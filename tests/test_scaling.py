@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from phrasekit.functions.vectors import with_parsed_vector
 from phrasekit.operators import assign
+from phrasekit.plans.text import clean_sentences
 
 
 def _plan(df) -> str:
@@ -21,6 +22,13 @@ def test_a_vector_text_is_read_once_whatever_uses_the_vector(spark):
     assert _plan(used).count("from_json") == 1
 
 
+def test_a_phrase_is_cleaned_once(spark):
+    sentences = spark.createDataFrame([("See  #this at www.example.org, e.g. today",), ("short",)], "sentence string")
+    cleaned = clean_sentences(sentences).select(F.upper("frase").alias("frase"))
+    assert [r["frase"] for r in cleaned.collect()] == ["SEE <HASHTAG_THIS> AT <URL> EG TODAY"]
+    assert _plan(cleaned).count("hashtag_") == 1
+
+
 def test_small_message_files_share_a_micro_batch(spark, odd_dir):
     from phrasekit.sources.tables import read_table
     from phrasekit.streaming.assign import run_assign_stream
@@ -31,3 +39,16 @@ def test_small_message_files_share_a_micro_batch(spark, odd_dir):
     for query in run_assign_stream(spark, base, os.path.join(base, "out"), os.path.join(base, "ckpt")):
         query.awaitTermination()
         assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+
+
+def test_small_files_share_a_micro_batch(spark, odd_dir):
+    from phrasekit.sources.tables import read_table
+    from phrasekit.streaming.phrases import PHRASE_SCHEMA, run_phrase_stream
+
+    base = tempfile.mkdtemp(prefix="small-files-test-")
+    read_table(spark, odd_dir, "user_posts").repartition(5).write.parquet(os.path.join(base, "user_posts.parquet"))
+    query = run_phrase_stream(spark, base, os.path.join(base, "out"), os.path.join(base, "ckpt"))
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+    found = spark.read.schema(PHRASE_SCHEMA).parquet(os.path.join(base, "out", "phrases"))
+    assert found.count() == found.select("dedup_key").distinct().count() > 0
