@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from phrasekit.functions.vectors import with_parsed_vector
 from phrasekit.operators import assign
+from phrasekit.operators.sampling import first_rows
 from phrasekit.plans.text import clean_sentences
 
 
@@ -29,6 +30,12 @@ def test_a_phrase_is_cleaned_once(spark):
     assert _plan(cleaned).count("hashtag_") == 1
 
 
+def test_first_rows_are_gathered_by_a_task(spark):
+    rows = spark.range(0, 1000, 1, 20).select((-F.col("id")).alias("draw"), "id", F.array("id").alias("v"))
+    assert [tuple(r) for r in first_rows(rows, ["draw", "id"], 3)] == [(-n, n, [n]) for n in (999, 998, 997)]
+    assert first_rows(rows.where("false"), ["draw", "id"], 3) == []
+
+
 def test_small_message_files_share_a_micro_batch(spark, odd_dir):
     from phrasekit.sources.tables import read_table
     from phrasekit.streaming.assign import run_assign_stream
