@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from phrasekit.functions.vectors import with_parsed_vector
@@ -36,6 +37,19 @@ def test_first_rows_are_gathered_by_a_task(spark):
     assert first_rows(rows.where("false"), ["draw", "id"], 3) == []
 
 
+def test_many_centroids_are_compared_with_few_rows_at_a_time(monkeypatch):
+    draw = np.random.default_rng(1)
+    x, centroids, seen = draw.normal(size=(1000, 3)), draw.normal(size=(50, 3)), []
+    whole = assign.distance_matrix(x, centroids, "sqeuclidean")
+    distances = assign.distance_matrix
+    monkeypatch.setattr(assign, "DISTANCES", 5000)
+    monkeypatch.setattr(assign, "distance_matrix", lambda *a: seen.append(len(a[0])) or distances(*a))
+    nearest, apart = assign.nearest_centroids(x, centroids, "sqeuclidean")
+    assert max(seen) == 100
+    assert (nearest == whole.argmin(axis=1)).all()
+    np.testing.assert_allclose(apart, whole.min(axis=1))
+
+
 def test_small_message_files_share_a_micro_batch(spark, odd_dir):
     from phrasekit.sources.tables import read_table
     from phrasekit.streaming.assign import run_assign_stream
