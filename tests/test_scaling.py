@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from phrasekit.functions.vectors import with_parsed_vector
 from phrasekit.operators import assign
 from phrasekit.operators.sampling import first_rows
 from phrasekit.plans.text import clean_sentences
+from phrasekit.sources.tables import SCHEMAS
+from phrasekit.streaming.assign import run_assign_stream
+from phrasekit.streaming.phrases import run_phrase_stream
 
 
 def _plan(df) -> str:
@@ -50,26 +54,46 @@ def test_many_centroids_are_compared_with_few_rows_at_a_time(monkeypatch):
     np.testing.assert_allclose(apart, whole.min(axis=1))
 
 
-def test_small_message_files_share_a_micro_batch(spark, odd_dir):
-    from phrasekit.sources.tables import read_table
-    from phrasekit.streaming.assign import run_assign_stream
+def _table(spark, folder, name, rows, files):
+    """A table of made-up rows in some small files."""
+    rows = spark.createDataFrame(rows, SCHEMAS[name]).repartition(files)
+    rows.write.parquet(os.path.join(folder, f"{name}.parquet"))
 
-    base = tempfile.mkdtemp(prefix="small-messages-test-")
-    for name, files in (("query_phrases", 5), ("cluster_models", 1)):
-        read_table(spark, odd_dir, name).repartition(files).write.parquet(os.path.join(base, f"{name}.parquet"))
-    for query in run_assign_stream(spark, base, os.path.join(base, "out"), os.path.join(base, "ckpt")):
-        query.awaitTermination()
-        assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
 
-
-def test_small_files_share_a_micro_batch(spark, odd_dir):
-    from phrasekit.sources.tables import read_table
-    from phrasekit.streaming.phrases import PHRASE_SCHEMA, run_phrase_stream
-
-    base = tempfile.mkdtemp(prefix="small-files-test-")
-    read_table(spark, odd_dir, "user_posts").repartition(5).write.parquet(os.path.join(base, "user_posts.parquet"))
-    query = run_phrase_stream(spark, base, os.path.join(base, "out"), os.path.join(base, "ckpt"))
+def _batches(query) -> int:
     query.awaitTermination()
-    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
-    found = spark.read.schema(PHRASE_SCHEMA).parquet(os.path.join(base, "out", "phrases"))
-    assert found.count() == found.select("dedup_key").distinct().count() > 0
+    return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+
+def test_small_message_files_share_a_micro_batch(spark):
+    base, at = tempfile.mkdtemp(prefix="small-messages-test-"), datetime(2024, 1, 1)
+    _table(spark, base, "query_phrases", [(n, "made up", str([n % 3 - 1.0] * 50), at) for n in range(40)], 5)
+    _table(spark, base, "cluster_models", [(1, 2, [[1.0] * 50, [-1.0] * 50], 0.0, 1, "cosine")], 1)
+    queries = run_assign_stream(spark, base, os.path.join(base, "out"), os.path.join(base, "ckpt"))
+    assert [_batches(query) for query in queries] == [1, 1]
+    found = spark.read.parquet(os.path.join(base, "out", "assignments")).collect()
+    assert {r["query_id"]: r["cluster"] for r in found} == {n: int(n % 3 == 0) for n in range(40) if n % 3 != 1}
+
+
+def test_small_post_files_share_a_micro_batch(spark):
+    base, at = tempfile.mkdtemp(prefix="small-posts-test-"), datetime(2024, 1, 1)
+    # Made-up posts: every fourth says the same, and the one with the highest number arrived first.
+    posts = [(n, "u", f"A made up post about subject {n % 4}", "x", "en", at, at - timedelta(hours=n)) for n in range(40)]
+    _table(spark, base, "user_posts", posts, 5)
+    assert _batches(run_phrase_stream(spark, base, os.path.join(base, "out"), os.path.join(base, "ckpt"))) == 1
+    found = spark.read.parquet(os.path.join(base, "out", "phrases")).collect()
+    assert sorted(r["rec_id"] for r in found) == [36, 37, 38, 39]
+
+
+def test_scores_of_a_model_write_no_copy_of_the_vectors(spark, monkeypatch):
+    from phrasekit.plans import monitor
+    from phrasekit.sources.models import ClusterModel
+
+    rows = [(n, "ab"[n % 2], [1.0 + n % 2, n / 40], "train" if n % 4 else "test") for n in range(40)]
+    split = spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>, split string")
+    written = []
+    monkeypatch.setattr(monitor, "PHRASE_DIM", 2)
+    monkeypatch.setattr(monitor, "materialized", lambda df, purpose: written.append(purpose) or df)
+    row = monitor.model_row(split, ClusterModel([[1.0, 0.5], [2.0, 0.5]], "euclidean"))
+    assert row[5] == row[6] == 1.0
+    assert not written
